@@ -35,7 +35,7 @@ WITH p AS (
 ), t AS (
   SELECT *, CASE WHEN matched THEN make_timestamptz(year(received_at AT TIME ZONE 'UTC'),
         list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'], f.mon),
-        CAST(trim(f.day) AS INTEGER), CAST(f.hh AS INTEGER), CAST(f.mi AS INTEGER), CAST(f.ss AS DOUBLE), 'UTC') END AS ts0
+        TRY_CAST(trim(f.day) AS INTEGER), TRY_CAST(f.hh AS INTEGER), TRY_CAST(f.mi AS INTEGER), TRY_CAST(f.ss AS DOUBLE), 'UTC') END AS ts0
   FROM g
 ), s AS (
   SELECT *, CASE WHEN ts0 > received_at + INTERVAL 1 DAY THEN ts0 - INTERVAL 1 YEAR ELSE ts0 END AS syslog_timestamp,
@@ -49,3 +49,10 @@ LOG_SEARCH_SUMMARY_SQL = _SYSLOG_SQL + """
 SELECT syslog_hostname, syslog_program, date_trunc('hour', syslog_timestamp) AS hour, count(*) AS hits
 FROM s WHERE matched AND contains(lower(syslog_message), 'session') GROUP BY ALL
 """
+
+SYSLOG_INGEST_SQL = _SYSLOG_SQL + """
+SELECT type, host, received_at, message, matched, syslog_timestamp, syslog_hostname, syslog_program,
+       CASE WHEN matched THEN TRY_CAST(nullif(f.pid, '') AS INTEGER) END AS syslog_pid, syslog_message,
+       host AS received_from, CASE WHEN matched THEN 1 END AS facility, CASE WHEN matched THEN 5 END AS severity
+FROM s
+"""

@@ -37,6 +37,11 @@ def order_lines(log: DataFrame) -> DataFrame:
     orders = (log.where(has_field("line", "act", "order"))
               .select("log_file", "line_no", "line")
               .dropDuplicates(["log_file", "line_no"]))
+    return parse_orders(orders)
+
+
+def parse_orders(orders: DataFrame) -> DataFrame:
+    """Add tokens, uid and reason to order lines (works on batch and streaming frames)."""
     tokens = split_dropping_trailing(F.coalesce(field_value("line", "plist"), F.lit("")), ",")
     orders = orders.withColumn("tokens", tokens)
     n = F.size("tokens")
@@ -176,7 +181,7 @@ WITH o AS (
         THEN 'not_integer' END AS reason
   FROM t
 ), items AS (
-  SELECT log_file, line_no, uid, CAST(j + 1 AS INTEGER) AS item_no, tok[j * 3 + 1] AS product_id,
+  SELECT log_file, line_no, line, uid, CAST(j + 1 AS INTEGER) AS item_no, tok[j * 3 + 1] AS product_id,
          CAST(tok[j * 3 + 2] AS BIGINT) AS quantity, CAST(tok[j * 3 + 3] AS BIGINT) AS price
   FROM (SELECT *, unnest(range(len(tok) // 3)) AS j FROM v WHERE reason IS NULL)
 )
