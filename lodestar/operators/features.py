@@ -25,6 +25,23 @@ def split_side(key, train_share: float, seed: int = 42, train: str = "train", te
     return F.when(bucket < int(round(train_share * SPLIT_BUCKETS)), F.lit(train)).otherwise(F.lit(test))
 
 
+FIB_MODULUS = 1 << 31
+FIB_MULTIPLIER = 1327217885  # round(2^31 / golden ratio), odd
+
+
+def spread_split_side(key, train_share: float, seed: int = 42, train: str = "train",
+                      test: str = "test") -> Column:
+    """'train' or 'test' for integer keys by Fibonacci hashing of the key and seed.
+
+    Like ``split_side`` it depends on the key and seed alone, but the fractional
+    parts of ``key / golden ratio`` fill [0, 1) evenly, so any run of consecutive ids
+    splits very close to ``train_share`` even on small tables.
+    """
+    k = F.col(key) if isinstance(key, str) else key
+    mixed = F.pmod(F.pmod(k.cast("bigint") + F.lit(seed), F.lit(FIB_MODULUS)) * F.lit(FIB_MULTIPLIER), F.lit(FIB_MODULUS))
+    return F.when(mixed < F.lit(int(round(train_share * FIB_MODULUS))), F.lit(train)).otherwise(F.lit(test))
+
+
 def word_count(df: DataFrame, column: str, sep: str = " ") -> DataFrame:
     """Count every non-empty token, case-sensitively (map-side combined before the shuffle)."""
     return (df.select(F.explode(nonempty_tokens(column, sep)).alias("word"))

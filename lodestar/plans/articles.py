@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.text import count_occurrences
-from lodestar.operators.features import split_side, term_weights, word_count
+from lodestar.operators.features import spread_split_side, term_weights, word_count
 from lodestar.session import run_dir
 from lodestar.sources.files import read_documents, write_documents
 from lodestar.tables import read_table
@@ -50,7 +50,7 @@ def keyword_counts_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def article_split(df: DataFrame, train_share: float = 0.7, seed: int = SPLIT_SEED) -> DataFrame:
-    return df.select("article_id", split_side("article_id", train_share, seed).alias("side"))
+    return df.select("article_id", spread_split_side("article_id", train_share, seed).alias("side"))
 
 
 def article_split_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +76,7 @@ def text_classification(df: DataFrame, model_path: str | None = None, seed: int
     labelled = (df.where(F.col("category").isNotNull())
                 .withColumn("label", F.col("category").try_cast("double"))
                 .where(F.col("label").isNotNull())
-                .withColumn("side", split_side("article_id", 0.7, seed)))
+                .withColumn("side", spread_split_side("article_id", 0.7, seed)))
     train = labelled.where(F.col("side") == "train")
     test = labelled.where(F.col("side") == "test")
     model = classification_pipeline().fit(train)
