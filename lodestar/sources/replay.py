@@ -25,9 +25,13 @@ def write_slices(df: DataFrame, order_col: str, bounds: list[tuple[int, int]], d
                  files_per_slice: int = 1) -> None:
     """Append each slice to ``destination`` in order (one write per slice)."""
     t = F.unix_micros(order_col)
-    for lo, hi in bounds:
-        part = df.where((t >= lo) & (t < hi))
-        part.coalesce(files_per_slice).write.mode("append").parquet(destination)
+    source = df.persist()
+    try:
+        for lo, hi in bounds:
+            part = source.where((t >= lo) & (t < hi))
+            part.coalesce(files_per_slice).write.mode("append").parquet(destination)
+    finally:
+        source.unpersist()
 
 
 def replay_as_files(df: DataFrame, order_col: str, destination: str, slices: int = 10,
