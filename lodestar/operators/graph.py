@@ -80,15 +80,17 @@ def triangle_count(edges: DataFrame) -> DataFrame:
     with_deg = (simple.join(degree.withColumnRenamed("v", "a").withColumnRenamed("deg", "da"), "a")
                 .join(degree.withColumnRenamed("v", "b").withColumnRenamed("deg", "db"), "b"))
     a_first = F.struct("da", "a") < F.struct("db", "b")
+    ensure_checkpoint_dir(edges.sparkSession)
+    # The oriented edge set feeds three joins; materialise it once.
     oriented = with_deg.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("u"),
-                               F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("w"))
+                               F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("w")).checkpoint(eager=True)
     first = oriented.select(F.col("u").alias("x"), F.col("w").alias("y"))
     second = oriented.select(F.col("u").alias("y"), F.col("w").alias("z"))
     closing = oriented.select(F.col("u").alias("x"), F.col("w").alias("z"))
     triangles = first.join(second, "y").join(closing, ["x", "z"])
     per_vertex = (triangles.select(F.explode(F.array("x", "y", "z")).alias("id"))
                   .groupBy("id").agg(F.count(F.lit(1)).alias("triangles")))
-    verts = degree.select(F.col("v").alias("id"))
+    verts = vertices_of(oriented.select(F.col("u").alias("src"), F.col("w").alias("dst")))
     return verts.join(per_vertex, "id", "left").select("id", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"))
 
 

@@ -40,12 +40,23 @@ def item_similarity(ratings: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
                           F.col("item_id").alias("a"), F.col("rating").alias("ra"))
     right = chunked.select("user_id", F.explode(F.sequence(F.lit(0), F.col("c"))).alias("ca"),
                            F.col("c").alias("cb"), F.col("item_id").alias("b"), F.col("rating").alias("rb"))
-    pairs = (left.join(right, ["user_id", "ca", "cb"])
-             .where((F.col("ca") < F.col("cb")) | (F.col("a") < F.col("b")))
-             .select(F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"),
-                     (F.col("ra") * F.col("rb")).alias("p")))
-    dots = pairs.groupBy("item_a", "item_b").agg(F.sum("p").alias("dot"))
-    n_items = norms.count()
+    joined = (left.join(right, ["user_id", "ca", "cb"])
+              .where((F.col("ca") < F.col("cb")) | (F.col("a") < F.col("b"))))
+    n_items, min_item, max_item = norms.agg(F.count(F.lit(1)), F.min("item_id"), F.max("item_id")).first()
+    n_parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    product = (F.col("ra") * F.col("rb")).alias("p")
+    if max_item is not None and min_item >= 0 and max_item < (1 << 31):
+        # One 64-bit key per pair keeps the aggregation map fixed-width.  A pair rarely
+        # repeats inside one task, so the rows go straight to their key's partition
+        # instead of through a map-side combine that would only spill.
+        packed = (F.shiftleft(F.least("a", "b"), 32) + F.greatest("a", "b")).alias("pk")
+        dots = (joined.select(packed, product).repartition(n_parts, "pk")
+                .groupBy("pk").agg(F.sum("p").alias("dot"))
+                .select(F.shiftright("pk", 32).alias("item_a"),
+                        F.col("pk").bitwiseAND(F.lit(0xFFFFFFFF)).alias("item_b"), "dot"))
+    else:
+        dots = (joined.select(F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"), product)
+                .groupBy("item_a", "item_b").agg(F.sum("p").alias("dot")))
     na = maybe_broadcast(norms.select(F.col("item_id").alias("item_a"), F.col("norm2").alias("na")), n_items)
     nb = maybe_broadcast(norms.select(F.col("item_id").alias("item_b"), F.col("norm2").alias("nb")), n_items)
     d2 = F.greatest(F.col("na") + F.col("nb") - 2 * F.col("dot"), F.lit(0))
@@ -55,8 +66,9 @@ def item_similarity(ratings: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
 
 def recommend(ratings: DataFrame, similarity: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` unrated items per user by ``sum(sim * rating) / sum(sim)`` over the user's rated neighbours."""
-    both = similarity.select(F.col("item_a").alias("item_id"), F.col("item_b").alias("cand"), "similarity") \
-        .unionByName(similarity.select(F.col("item_b").alias("item_id"), F.col("item_a").alias("cand"), "similarity"))
+    both = similarity.select(F.inline(F.array(
+        F.struct(F.col("item_a").alias("item_id"), F.col("item_b").alias("cand"), "similarity"),
+        F.struct(F.col("item_b").alias("item_id"), F.col("item_a").alias("cand"), "similarity"))))
     scored = (ratings.join(both, "item_id")
               .groupBy("user_id", F.col("cand").alias("item_id"))
               .agg((F.sum(F.col("similarity") * F.col("rating")) / F.sum("similarity")).alias("score")))

@@ -131,6 +131,7 @@ def order_baskets(log: DataFrame) -> DataFrame:
 
 def frequent_itemsets(baskets: DataFrame, min_count: int = MIN_ITEMSET_COUNT) -> DataFrame:
     """All product sets contained in at least ``min_count`` baskets (parallel FP-growth)."""
+    baskets = baskets.select("items").persist()
     total = baskets.count()
     if total == 0:
         return baskets.sparkSession.createDataFrame([], "items array<string>, freq bigint")

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 LOCAL_DEFAULTS = {
+    "spark.driver.memory": "16g",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
