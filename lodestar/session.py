@@ -19,6 +19,8 @@ LOCAL_DEFAULTS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Parsing stages are CPU-heavy even when their input is a few megabytes; keep them spread.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
