@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from lodestar.operators.clustering import nearest
 from lodestar.plans.points import DIM, parse_points
 from lodestar.session import run_dir
 from lodestar.sources.replay import read_replay, replay_as_files
@@ -129,3 +130,107 @@ def stream_linear_regression_query(spark: SparkSession, folder: str) -> DataFram
     lines = read_table(spark, folder, "point_lines")
     replay_as_files(lines, "arrived_at", f"{out}/input", REPLAY_SLICES)
     return stream_linear_regression(read_replay(spark, f"{out}/input", lines.schema), out)
+
+
+# Online k-means: centres move towards each training file's points, weighted by how
+# many points each centre has absorbed (decay 1: nothing is forgotten).
+
+KMEANS_K = 2
+KMEANS_SEED = 0
+
+
+def initial_centres(k: int, dim: int, seed: int = KMEANS_SEED) -> tuple[np.ndarray, np.ndarray]:
+    """Random Gaussian centres with weight 0, so the first training points replace them."""
+    rng = np.random.default_rng(seed)
+    return rng.standard_normal((k, dim)), np.zeros(k)
+
+
+def kmeans_step(centres: np.ndarray, weights: np.ndarray, sums: np.ndarray, counts: np.ndarray,
+                decay: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    """One update: c' = (c * w * decay + sum) / (w * decay + m) per cluster that got points.
+
+    When the lightest cluster has almost no weight left compared to the heaviest, the
+    heaviest is split in two so no cluster stays dead.
+    """
+    centres, weights = centres.copy(), weights * decay
+    for j in np.nonzero(counts)[0]:
+        updated = weights[j] + counts[j]
+        lam = counts[j] / max(updated, 1e-16)
+        centres[j] = centres[j] * (1.0 - lam) + sums[j] * (lam / counts[j])
+        weights[j] = updated
+    largest, smallest = int(np.argmax(weights)), int(np.argmin(weights))
+    if weights[smallest] < 1e-8 * weights[largest]:
+        share = (weights[largest] + weights[smallest]) / 2.0
+        weights[largest] = weights[smallest] = share
+        x = centres[largest].copy()
+        p = 1e-14 * np.maximum(np.abs(x), 1.0)
+        centres[largest], centres[smallest] = x + p, x - p
+    return centres, weights
+
+
+def _nearest_in(features, centres_col):
+    dist = F.transform(centres_col, lambda c, j: F.struct(
+        F.aggregate(F.zip_with(features, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v).alias("d"),
+        j.alias("j")))
+    return F.array_min(dist)["j"]
+
+
+def kmeans_writer(out: str, k: int = KMEANS_K, dim: int = DIM, seed: int = KMEANS_SEED):
+    """``foreachBatch`` body: per training file (in arrival order) one aggregation of
+    per-cluster sums and counts under the current centres; test files are labelled with
+    the centres they saw.  Centres and weights are stored per batch id."""
+    store = f"{out}/centres"
+    schema = "seq int, centres array<array<double>>, weights array<double>"
+
+    def previous(spark: SparkSession, batch_id: int):
+        try:
+            rows = (spark.read.schema(schema + ", batch_id bigint").parquet(store)
+                    .where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id"), F.desc("seq")).limit(1).collect())
+        except AnalysisException:
+            rows = []
+        if not rows:
+            return initial_centres(k, dim, seed)
+        return np.array(rows[0]["centres"], dtype=float), np.array(rows[0]["weights"], dtype=float)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        points = parse_points(batch).where("valid").cache()
+        files = points.select("file_name", "arrived_at", "stream").distinct().collect()
+        centres, weights = previous(spark, batch_id)
+        history, seen = [], []
+        for seq, f in enumerate(sorted(files, key=lambda r: (r["arrived_at"], r["file_name"]))):
+            if f["stream"] == "test":
+                seen.append((f["file_name"], centres.tolist()))
+            else:
+                mine = points.where(F.col("file_name") == f["file_name"])
+                stats = (mine.withColumn("c", nearest(F.col("features"), centres.tolist()))
+                         .groupBy("c").agg(F.count(F.lit(1)).alias("m"),
+                                           *[F.sum(F.col("features")[i]).alias(f"s{i}") for i in range(dim)]).collect())
+                sums, counts = np.zeros((k, dim)), np.zeros(k)
+                for r in stats:
+                    counts[r["c"]] = r["m"]
+                    sums[r["c"]] = [r[f"s{i}"] for i in range(dim)]
+                centres, weights = kmeans_step(centres, weights, sums, counts)
+            history.append((seq, centres.tolist(), weights.tolist()))
+        spark.createDataFrame(history, schema).coalesce(1).write.mode("overwrite").parquet(batch_folder(store, batch_id))
+        seen_df = spark.createDataFrame(seen, "file_name string, centres array<array<double>>")
+        labelled = (points.where(F.col("stream") == "test").join(F.broadcast(seen_df), "file_name")
+                    .select("file_name", "line_no", _nearest_in(F.col("features"), F.col("centres")).cast("int").alias("cluster")))
+        labelled.write.mode("overwrite").parquet(batch_folder(f"{out}/labels", batch_id))
+        points.unpersist()
+
+    return process
+
+
+def stream_kmeans(lines: DataFrame, out: str, k: int = KMEANS_K) -> DataFrame:
+    run_available(lines.writeStream.foreachBatch(kmeans_writer(out, k))
+                  .option("checkpointLocation", f"{out}/checkpoint"))
+    return read_batches(lines.sparkSession, f"{out}/labels").select("file_name", "line_no", "cluster")
+
+
+def stream_kmeans_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Online k-means over the training files of point_lines; every valid test line gets a cluster."""
+    out = run_dir(spark, "stream_kmeans")
+    lines = read_table(spark, folder, "point_lines")
+    replay_as_files(lines, "arrived_at", f"{out}/input", REPLAY_SLICES)
+    return stream_kmeans(read_replay(spark, f"{out}/input", lines.schema), out, 5)

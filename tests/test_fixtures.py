@@ -287,3 +287,23 @@ def test_with_position_is_gap_free_and_ordered(spark):
     assert positions == list(range(1, 5001))
     by_pos = [(r["g"], r["k"]) for r in sorted(ranked, key=lambda r: r["position"])]
     assert by_pos == sorted(by_pos)
+
+
+def test_online_kmeans_step_matches_published_labels():
+    from lodestar.streaming.online import kmeans_step
+    centres, weights = np.array([[0.0, 0.0, 0.0], [20.0, 20.0, 0.0]]), np.zeros(2)
+    pts = np.array([[1.0, 2.0, 0.0], [4.0, 5.0, 0.0], [21.0, 22.0, 0.0]])
+    labels = np.array([np.argmin(((centres - p) ** 2).sum(1)) for p in pts])
+    sums = np.array([pts[labels == j].sum(0) for j in range(2)])
+    counts = np.array([(labels == j).sum() for j in range(2)], dtype=float)
+    centres, weights = kmeans_step(centres, weights, sums, counts)
+    assert np.allclose(centres, [[2.5, 3.5, 0.0], [21.0, 22.0, 0.0]])
+    nearest = [int(np.argmin(((centres - np.array(p)) ** 2).sum(1))) for p in ([7, 8, 9], [17, 18, 19])]
+    assert nearest == [0, 1]
+
+
+def test_online_kmeans_revives_a_dead_cluster():
+    from lodestar.streaming.online import kmeans_step
+    centres, weights = kmeans_step(np.zeros((2, 2)), np.zeros(2), np.array([[4.0, 4.0], [0.0, 0.0]]), np.array([2.0, 0.0]))
+    assert weights[0] == weights[1] == 1.0
+    assert np.allclose(centres[0], [2.0, 2.0]) and np.allclose(centres[1], [2.0, 2.0])

@@ -249,3 +249,32 @@ def test_stream_linear_regression_against_row_by_row(spark, small):
     assert set(got) == set(expected)
     for k, v in expected.items():
         assert got[k] == pytest.approx(v, rel=1e-6, nan_ok=True)
+
+
+def test_stream_kmeans_against_row_by_row(spark, small):
+    from lodestar.streaming.online import initial_centres, kmeans_step
+    con = duckdb.connect()
+    rows = con.execute(f"SELECT file_name, line_no, stream, arrived_at, line FROM read_parquet('{table_path(small, 'point_lines')}')").fetchall()
+    files = {}
+    for f, ln, s, a, line in rows:
+        text = re.sub(r"^[ \t\r]+|[ \t\r]+$", "", line)
+        if "," not in text:
+            continue
+        label, rest = text.split(",", 1)
+        toks = [t for t in re.split(r"\s+", rest) if t]
+        if NUMBER.match(label) and len(toks) == 3 and all(NUMBER.match(t) for t in toks):
+            files.setdefault((a, f, s), []).append((ln, np.array([float(t) for t in toks])))
+    centres, weights = initial_centres(5, 3)
+    expected = {}
+    for (a, f, s), pts in sorted(files.items(), key=lambda kv: (kv[0][0], kv[0][1])):
+        near = [int(np.argmin(((centres - x) ** 2).sum(1))) for _, x in pts]
+        if s == "train":
+            sums, counts = np.zeros((5, 3)), np.zeros(5)
+            for j, (_, x) in zip(near, pts):
+                sums[j] += x
+                counts[j] += 1
+            centres, weights = kmeans_step(centres, weights, sums, counts)
+        else:
+            expected.update({(f, ln): j for j, (ln, _) in zip(near, pts)})
+    got = {(r["file_name"], r["line_no"]): r["cluster"] for r in online.stream_kmeans_query(spark, small).collect()}
+    assert got == expected
