@@ -1,0 +1,30 @@
+"""Keyed, wide-column and document stores reached through Spark data sources.
+
+The store's connector (Cassandra, HBase, MongoDB, ...) and its options come from the
+caller; the library only shapes the rows.  Filters and projections applied to the
+returned frame are pushed to the source when the connector supports it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def read_store(spark: SparkSession, fmt: str, options: dict, schema: StructType | str | None = None) -> DataFrame:
+    """Read a whole table or collection; with a schema, rows are typed to it."""
+    df = spark.read.format(fmt).options(**options).load()
+    if schema is not None:
+        target = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        df = df.to(target)
+    return df
+
+
+def write_store(df: DataFrame, fmt: str, options: dict, mode: str = "append") -> None:
+    """Write rows to a store; keyed stores replace rows with the same primary key."""
+    df.write.format(fmt).options(**options).mode(mode).save()
+
+
+def preview(df: DataFrame, n: int = 20) -> list:
+    """The first ``n`` rows, for a look at a table."""
+    return df.take(n)

@@ -1,0 +1,28 @@
+"""Stream sources and sinks taken by name: text folders, sockets, topics and the console.
+
+Live sources (sockets, Kafka) cannot be replayed; jobs that must survive restarts read
+folders or topics with checkpoints.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_text_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """New text files of a folder as a stream of lines (column ``value``)."""
+    reader = spark.readStream.format("text")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(folder)
+
+
+def read_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines from a TCP socket (for demonstrations; a socket cannot be replayed)."""
+    return spark.readStream.format("socket").option("host", host).option("port", port).load()
+
+
+def to_console(stream: DataFrame, rows: int = 20, mode: str = "append", trigger_seconds: int = 1):
+    """Print the first rows of every batch on a processing-time trigger."""
+    return (stream.writeStream.format("console").option("numRows", rows).outputMode(mode)
+            .trigger(processingTime=f"{trigger_seconds} seconds").start())
