@@ -35,7 +35,7 @@ def syslog_timestamp(message, received_at) -> Column:
     month = (F.array_position(F.array(*[F.lit(x) for x in MONTHS]), _group(m, 1))).cast("int")
     day = F.trim(_group(m, 2)).cast("int")
     hh, mi, ss = (_group(m, i).cast("int") for i in (3, 4, 5))
-    utc_year = F.year(F.from_utc_timestamp(_col(received_at), "UTC"))
+    utc_year = F.year(utc_day(_col(received_at)))
     same = F.try_make_timestamp(utc_year, month, day, hh, mi, ss, F.lit("UTC"))
     before = F.try_make_timestamp(utc_year - 1, month, day, hh, mi, ss, F.lit("UTC"))
     late = F.unix_micros(same) > F.unix_micros(_col(received_at)) + F.lit(86_400_000_000)
