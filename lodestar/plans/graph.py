@@ -77,3 +77,16 @@ t AS (SELECT e1.a AS x, e1.b AS y, e2.b AS z FROM e e1 JOIN e e2 ON e1.b = e2.a
 c AS (SELECT id, count(*) AS n FROM (SELECT x AS id FROM t UNION ALL SELECT y FROM t UNION ALL SELECT z FROM t) GROUP BY id)
 SELECT m.member_id, m.username, coalesce(c.n, 0) AS triangles FROM v LEFT JOIN c USING (id) JOIN members m ON m.member_id = v.id
 """
+
+
+def user_influence_query(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank on canonical edges and triangle counts side by side, per member with edges."""
+    follows = _follows(spark, folder)
+    ranks = g.pagerank(g.canonical_edges(follows), CANONICAL_RESET, CANONICAL_RESET, ROUNDS)
+    triangles = g.triangle_count(follows)
+    scores = ranks.join(triangles, "id")
+    return g.name_vertices(scores, _members(spark, folder)).select("member_id", "username", "rank", "triangles")
+
+
+USER_INFLUENCE_SQL = ("SELECT p.member_id, p.username, p.rank, t.triangles FROM (" + USER_PAGERANK_SQL +
+                      ") p JOIN (" + USER_TRIANGLES_SQL + ") t USING (member_id)")
