@@ -278,3 +278,41 @@ def test_stream_kmeans_against_row_by_row(spark, small):
             expected.update({(f, ln): j for j, (ln, _) in zip(near, pts)})
     got = {(r["file_name"], r["line_no"]): r["cluster"] for r in online.stream_kmeans_query(spark, small).collect()}
     assert got == expected
+
+
+def _two_phase(spark, table, order_col, folder, out, run):
+    """Feed half the slices, run, feed the rest, run again on the same checkpoint."""
+    from lodestar.sources.replay import read_replay, slice_bounds, write_slices
+    df = read_table(spark, folder, table)
+    bounds = slice_bounds(df, order_col, 6)
+    write_slices(df, order_col, bounds[:3], f"{out}/input")
+    run(read_replay(spark, f"{out}/input", df.schema))
+    write_slices(df, order_col, bounds[3:], f"{out}/input")
+    run(read_replay(spark, f"{out}/input", df.schema))
+
+
+def test_product_revenue_restart_continues_totals(spark, small):
+    from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
+
+    from lodestar.session import run_dir
+    from lodestar.streaming import shop as shop_stream
+    from lodestar.streaming.sinks import latest_per_key, overwrite_batch, read_batches, run_available
+    out = run_dir(spark, "revenue_restart")
+
+    def run(stream):
+        totals = shop_stream.product_revenue_stream(stream)
+        run_available(totals.writeStream.outputMode("update").foreachBatch(overwrite_batch(f"{out}/updates"))
+                      .option("checkpointLocation", f"{out}/checkpoint"))
+
+    _two_phase(spark, "shop_log", "received_at", small, out, run)
+    got = latest_per_key(read_batches(spark, f"{out}/updates"), ["product_id"]).select("product_id", "revenue", "orders")
+    assert_same_rows(rows_of_spark(got), rows_of_duck(duck(small), shop_stream.STREAM_PRODUCT_REVENUE_SQL), "restart")
+
+
+def test_syslog_ingest_restart_neither_loses_nor_repeats(spark, small):
+    from lodestar.session import run_dir
+    out = run_dir(spark, "syslog_restart")
+    _two_phase(spark, "syslog_lines", "received_at", small, out, lambda stream: events.syslog_ingest(stream, out))
+    got = spark.read.parquet(f"{out}/table")
+    assert got.count() == read_table(spark, small, "syslog_lines").count()
+    assert got.select("day").distinct().count() >= 1
