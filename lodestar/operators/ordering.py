@@ -17,7 +17,7 @@ from lodestar.session import ensure_checkpoint_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position",

@@ -81,7 +81,7 @@ def text_classification(df: DataFrame, model_path: str | None = None, seed: int
     test = labelled.where(F.col("side") == "test")
     model = classification_pipeline().fit(train)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     scored = model.transform(test).select(
         "article_id", "category", F.col("prediction").cast("int").cast("string").alias("prediction"))
     accuracy = scored.agg(F.avg((F.col("prediction") == F.col("category")).cast("double"))).first()[0]

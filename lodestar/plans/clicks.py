@@ -133,11 +133,11 @@ def click_prediction_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def save_click_model(model: GBTClassificationModel, dictionary: DataFrame, path: str) -> None:
     """Save the trees, their text description and the code dictionary under one folder."""
-    model.write().overwrite().save(f"{path}/model")
-    dictionary.write.mode("overwrite").parquet(f"{path}/dictionary")
+    model.write().save(f"{path}/model")
+    dictionary.write.parquet(f"{path}/dictionary")
     spark = dictionary.sparkSession
     spark.createDataFrame([(model.toDebugString,)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(f"{path}/trees")
+        .write.text(f"{path}/trees")
 
 
 def load_click_model(spark: SparkSession, path: str):

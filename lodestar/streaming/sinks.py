@@ -1,8 +1,9 @@
 """Replay-safe sinks for micro-batches.
 
 ``foreachBatch`` is at-least-once: a batch can run again after a failure.  Each
-sink here writes a batch to a place named by its batch id and overwrites it on
-replay, so a repeated batch never shows up twice.
+sink here owns its root folder: it writes a batch to a sub-folder named by its
+batch id and overwrites only that sub-folder on replay, so a repeated batch never
+shows up twice.
 """
 
 from __future__ import annotations
