@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lodestar.functions.fields import field_value, has_field
 from lodestar.functions.text import is_int32, split_dropping_trailing
 from lodestar.operators.ordering import top_k_ranked, top_k_per_group
-from lodestar.session import run_dir
+from lodestar.session import ensure_checkpoint_dir, run_dir
 from lodestar.sources.files import write_text
 from lodestar.tables import read_table
 
@@ -131,7 +131,9 @@ def order_baskets(log: DataFrame) -> DataFrame:
 
 def frequent_itemsets(baskets: DataFrame, min_count: int = MIN_ITEMSET_COUNT) -> DataFrame:
     """All product sets contained in at least ``min_count`` baskets (parallel FP-growth)."""
-    baskets = baskets.select("items").persist()
+    ensure_checkpoint_dir(baskets.sparkSession)
+    # Counted, then mined: materialise once on the shared checkpoint folder.
+    baskets = baskets.select("items").checkpoint(eager=True)
     total = baskets.count()
     if total == 0:
         return baskets.sparkSession.createDataFrame([], "items array<string>, freq bigint")
