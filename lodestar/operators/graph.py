@@ -1,9 +1,10 @@
 """Graph analytics on edge DataFrames ``(src, dst)``.
 
-PageRank is a loop of join + aggregate: the weighted edge table is partitioned by
-``src`` once and checkpointed; the rank table is broadcast only while its counted
-size is within bounds (otherwise the join stays a shuffle join, with adaptive
-skew handling for very popular sources), and lineage is cut with reliable
+PageRank is a loop of join + aggregate: the weighted edge table is computed and
+checkpointed once (left in its balanced (src, dst) partitioning); the rank table is
+broadcast only while its counted size is within bounds (otherwise the join stays a
+shuffle join, with adaptive skew handling for very popular sources), contributions
+are summed with a map-side partial aggregate, and lineage is cut with reliable
 checkpoints every few rounds.
 
 Triangle counting orients each edge from the lower to the higher (degree, id)
@@ -56,9 +57,10 @@ def pagerank(edges: DataFrame, reset: float, start: float, iterations: int = 10,
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Keep the (src, dst) partitioning of the edge aggregate: it is balanced even when
+    # one source holds a large share of the edges, which a partitioning by src is not.
     weighted = edge_weights(edges).select("src", "dst", (F.col("copies") * F.col("weight")).alias("w"))
-    weighted = weighted.repartition(n_parts, "src").checkpoint(eager=True)
+    weighted = weighted.checkpoint(eager=True)
     vertices = vertices_of(weighted).checkpoint(eager=True)
     n_vertices = vertices.count()
     ranks = vertices.withColumn("rank", F.lit(float(start)))
