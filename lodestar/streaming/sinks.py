@@ -41,9 +41,26 @@ def latest_per_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return batches.groupBy(*keys).agg(best.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
 
-def run_available(writer) -> list[dict]:
-    """Start a stream writer with the available-now trigger, wait for it, return progress reports."""
-    query = writer.trigger(availableNow=True).start()
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stream: the session's shuffle partitions, capped at the cluster's cores."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(shuffle, spark.sparkContext.defaultParallelism))
+
+
+def run_available(writer, partitions: int | None = None) -> list[dict]:
+    """Start a stream writer with the available-now trigger, wait for it, return progress reports.
+
+    Stateful operators get ``partitions`` state partitions (by default ``state_partitions``).
+    The query copies the session settings when it starts and its checkpoint keeps the
+    count for every restart, so the session setting is changed only around ``start()``.
+    """
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions or state_partitions(spark)))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
