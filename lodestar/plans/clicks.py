@@ -4,8 +4,9 @@ Ten categorical fields (positions 5 to 14 of an impression) share one code space
 every distinct (position, value) gets a consecutive code ordered by position, then
 value (null first).  Codes are looked up with broadcast joins while the counted
 dictionary fits the bound; beyond it the impression is unpivoted to one row per
-field and shuffle-joined, where adaptive execution splits the dominant values
-(one device id covers most rows).
+field, values found on more than 0.1% of rows (one device id covers most rows)
+are looked up through a broadcast of their few entries, and only the remaining
+values are shuffle-joined.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ FIRST_POSITION = 5
 TRAIN_SHARE = 0.8
 SPLIT_SEED = 42
 MODEL_SEED = 7
+HOT_SHARE = 0.001  # values on more than 0.1% of rows skip the shuffle join (at most 1,000 per field)
 
 
 def distinct_impressions(df: DataFrame) -> DataFrame:
@@ -59,7 +61,19 @@ def encode(df: DataFrame, dictionary: DataFrame, max_broadcast_rows: int = DEFAU
         F.struct(F.lit(FIRST_POSITION + i).alias("position"), F.col(c).cast("string").alias("value"))
         for i, c in enumerate(CATEGORICAL)])))
     d = dictionary.select(F.col("position").alias("_p"), F.col("value").alias("_v"), "code")
-    joined = long.join(d, (long["position"] == d["_p"]) & long["value"].eqNullSafe(d["_v"]), "left")
+    # Split hot values off the shuffle join: a value on more than HOT_SHARE of the rows
+    # is looked up through a broadcast of its few dictionary entries; the rest shuffle.
+    n_rows = df.count()
+    hot_keys = (long.groupBy("position", "value").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > max(1, int(n_rows * HOT_SHARE))).select("position", "value"))
+    hot_dict = d.join(F.broadcast(hot_keys), (d["_p"] == hot_keys["position"]) & d["_v"].eqNullSafe(hot_keys["value"]))
+    hot_dict = F.broadcast(hot_dict.select("_p", "_v", "code").withColumn("_hot", F.lit(True)))
+    tagged = long.join(hot_dict, (long["position"] == hot_dict["_p"]) & long["value"].eqNullSafe(hot_dict["_v"]), "left")
+    hot_rows = tagged.where(F.col("_hot").isNotNull()).select("id", "click", "nums", "position", "code")
+    cold = tagged.where(F.col("_hot").isNull()).select("id", "click", "nums", "position", "value")
+    cold_rows = cold.join(d, (cold["position"] == d["_p"]) & cold["value"].eqNullSafe(d["_v"]), "left") \
+        .select("id", "click", "nums", "position", "code")
+    joined = hot_rows.unionByName(cold_rows)
     grouped = joined.groupBy("id").agg(
         F.first("click").alias("click"), F.first("nums").alias("nums"),
         F.map_from_entries(F.collect_list(F.struct("position", F.coalesce(F.col("code"), F.lit(int(size))))))
