@@ -46,6 +46,7 @@ def keyword_counts(df: DataFrame, id_col: str, text_col: str, words=PLACE_NAMES)
 
 
 def keyword_counts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Per article: counts of the fourteen place names, their sum and a summary line."""
     return keyword_counts(_articles(spark, folder), "article_id", "body")
 
 
@@ -54,10 +55,12 @@ def article_split(df: DataFrame, train_share: float = 0.7, seed: int = SPLIT_SEE
 
 
 def article_split_query(spark: SparkSession, folder: str) -> DataFrame:
+    """A repeatable 70/30 train/test side per article, from its id and a seed."""
     return article_split(_articles(spark, folder))
 
 
 def article_term_weights_query(spark: SparkSession, folder: str) -> DataFrame:
+    """TF-IDF weight of every (article, term) pair."""
     return term_weights(_articles(spark, folder).select("article_id", "body"), "article_id", "body")
 
 

@@ -38,28 +38,34 @@ def keys_to_delete(puts: DataFrame) -> DataFrame:
 
 
 def cells_latest_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The current value and version of every cell after all puts."""
     return _latest(spark, folder)
 
 
 def cells_get_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Current cells of the requested row keys (missing keys give nothing)."""
     puts = read_table(spark, folder, "cell_puts")
     return ops.get_rows(ops.latest_cells(puts), requested_keys(puts))
 
 
 def cells_delete_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The current cells left after deleting whole rows by key."""
     puts = read_table(spark, folder, "cell_puts")
     return ops.delete_rows(ops.latest_cells(puts), keys_to_delete(puts))
 
 
 def cells_scan_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Current cells in (row_key, family, qualifier) order, numbered from 1."""
     return ops.scan_cells(_latest(spark, folder))
 
 
 def cells_render_query(spark: SparkSession, folder: str) -> DataFrame:
+    """One text line per row of its qualifiers and decoded values."""
     return ops.render_rows(_latest(spark, folder))
 
 
 def cells_to_rows_query(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per row key with a column per qualifier."""
     return ops.cells_to_rows(_latest(spark, folder), PIVOT_COLUMNS)
 
 

@@ -90,10 +90,12 @@ def feature_vectors(encoded: DataFrame) -> DataFrame:
 
 
 def category_dictionary_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive codes for every distinct value of the ten categorical ad fields."""
     return category_dictionary(read_table(spark, folder, "ad_impressions"))
 
 
 def click_feature_vectors_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Label and 19-number feature vector per distinct impression."""
     imps = distinct_impressions(read_table(spark, folder, "ad_impressions"))
     return feature_vectors(encode(imps, category_dictionary(imps)))
 

@@ -21,6 +21,7 @@ def _members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def follow_edge_weights_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical follower edges with their copies and 1 / out-degree weight."""
     return g.edge_weights(g.canonical_edges(_follows(spark, folder)))
 
 
@@ -37,6 +38,7 @@ def user_pagerank_directed_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_triangles_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangles through each member of the undirected follower graph."""
     counts = g.triangle_count(_follows(spark, folder))
     return g.name_vertices(counts, _members(spark, folder)).select("member_id", "username", "triangles")
 

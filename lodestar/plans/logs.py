@@ -19,6 +19,7 @@ def search_summary(parsed: DataFrame, term: str, by=("syslog_hostname", "syslog_
 
 
 def log_search_summary_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits of 'session' in parsed syslog messages per host, program and hour."""
     return search_summary(parse_syslog(read_table(spark, folder, "syslog_lines")), SEARCH_TERM)
 
 

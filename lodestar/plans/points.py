@@ -40,6 +40,7 @@ def parse_points(lines: DataFrame) -> DataFrame:
 
 
 def point_parse_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point line parsed into label and features, or flagged invalid."""
     return parse_points(read_table(spark, folder, "point_lines")).drop("arrived_at")
 
 
@@ -49,10 +50,12 @@ def clustered_points(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
 
 
 def kmeans_points_query(spark: SparkSession, folder: str) -> DataFrame:
+    """A k-means cluster (k = 5) for every valid point line."""
     return clustered_points(spark, folder).select("file_name", "line_no", "cluster")
 
 
 def cluster_report_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and centre of each k-means cluster of the point lines."""
     return cluster_summary(clustered_points(spark, folder), DIM)
 
 

@@ -46,10 +46,12 @@ def rating_report_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def item_similarity_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Similarity of every two items rated by a common user."""
     return item_similarity(latest_ratings(_ratings(spark, folder)))
 
 
 def item_recommend_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best unrated items per user by item-based prediction."""
     reduced = latest_ratings(_ratings(spark, folder))
     return recommend(reduced, item_similarity(reduced), 10)
 

@@ -105,6 +105,7 @@ def top_products_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_items_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every item of every valid order line of the shop log."""
     return order_items(read_table(spark, folder, "shop_log").select("log_file", "line_no", "line"))
 
 
@@ -145,6 +146,7 @@ def frequent_itemsets(baskets: DataFrame, min_count: int = MIN_ITEMSET_COUNT) ->
 
 
 def frequent_itemsets_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Product sets found together in at least ten orders."""
     log = read_table(spark, folder, "shop_log").select("log_file", "line_no", "line")
     return frequent_itemsets(order_baskets(log))
 
@@ -159,6 +161,7 @@ def itemsets_top3(itemsets: DataFrame, k: int = 3) -> DataFrame:
 
 
 def product_itemsets_top3_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's three most frequent multi-product sets."""
     log = read_table(spark, folder, "shop_log").select("log_file", "line_no", "line")
     return itemsets_top3(frequent_itemsets(order_baskets(log)))
 

@@ -81,18 +81,22 @@ def _metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_row_sum_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Per metrics message: its name and the 64-bit sum of its integer fields."""
     return metrics_row_sum(_metrics(spark, folder))
 
 
 def metrics_buckets_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of metrics tokens within their integer bucket."""
     return metrics_buckets(_metrics(spark, folder))
 
 
 def metrics_contains_tokens_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of metrics tokens that contain 123 or 456."""
     return metrics_contains_tokens(_metrics(spark, folder))
 
 
 def metrics_first_fields_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The first fields of all metrics messages joined in message order."""
     return metrics_first_fields(_metrics(spark, folder))
 
 
@@ -128,6 +132,7 @@ def _store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_json_paths_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Owner, email, first fruit, its type and bicycle colour of store messages."""
     return store_json_paths(_store(spark, folder))
 
 
@@ -142,6 +147,7 @@ def store_teen_owners(spark: SparkSession, docs: DataFrame, view: str = "store_o
 
 
 def store_teen_owners_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Store owners aged 13 to 19, selected in SQL over a named view."""
     return store_teen_owners(spark, _store(spark, folder))
 
 
@@ -154,6 +160,7 @@ def store_owners_by_age(docs: DataFrame) -> DataFrame:
 
 
 def store_owners_by_age_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Store owners numbered by numeric age, without the age."""
     return store_owners_by_age(_store(spark, folder))
 
 

@@ -126,6 +126,7 @@ def stream_linear_regression(lines: DataFrame, out: str) -> DataFrame:
 
 
 def stream_linear_regression_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Online linear regression over the point files; scores and MSE of test files."""
     out = run_dir(spark, "stream_linear_regression")
     lines = read_table(spark, folder, "point_lines")
     replay_as_files(lines, "arrived_at", f"{out}/input", REPLAY_SLICES)

@@ -57,6 +57,7 @@ def product_revenue_stream(log: DataFrame) -> DataFrame:
 
 
 def stream_product_revenue_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Running revenue and order count per product over the streamed shop log."""
     out = run_dir(spark, "stream_product_revenue")
     totals = product_revenue_stream(_staged_log(spark, folder, out))
     run_available(totals.writeStream.outputMode("update").foreachBatch(overwrite_batch(f"{out}/updates"))
@@ -86,6 +87,7 @@ def window_revenue_stream(log: DataFrame, size: str = "1 hour", slide: str = "30
 
 
 def stream_window_reduce_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per product over one-hour windows sliding by 30 minutes."""
     out = run_dir(spark, "stream_window_reduce")
     windows = window_revenue_stream(_staged_log(spark, folder, out))
     run_available(windows.writeStream.outputMode("update").foreachBatch(overwrite_batch(f"{out}/updates"))
@@ -104,6 +106,7 @@ def window_views_stream(log: DataFrame, size: str = "1 hour") -> DataFrame:
 
 
 def stream_window_group_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Views and distinct products per ip over tumbling hour windows."""
     out = run_dir(spark, "stream_window_group")
     windows = window_views_stream(_staged_log(spark, folder, out))
     run_available(windows.writeStream.outputMode("update").foreachBatch(overwrite_batch(f"{out}/updates"))
