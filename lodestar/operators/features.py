@@ -12,6 +12,7 @@ from lodestar.functions.text import nonempty_tokens
 from lodestar.operators.ordering import with_position
 
 SPLIT_BUCKETS = 10_000
+HOT_TERM_SHARE = 0.01  # at most 100 x (distinct terms per document) terms are broadcast
 
 
 def split_side(key, train_share: float, seed: int = 42, train: str = "train", test: str = "test") -> Column:
@@ -52,16 +53,20 @@ def term_weights(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """tf · ln((m + 1) / (df + 1)) for every (document, term).
 
     Terms are the lower-cased text split on whitespace.  The document frequency is
-    joined back on the term; adaptive execution splits the partitions of very common
-    terms.
+    joined back on the term, with very common terms split off to a broadcast join.
     """
     m = docs.count()
     terms = docs.select(id_col, F.explode(F.filter(F.split(F.lower(text_col), r"\s+"), lambda t: t != "")).alias("term"))
     tf = terms.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
     doc_freq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return (tf.join(doc_freq, "term")
-            .select(id_col, "term", "tf",
-                    (F.col("tf") * F.log(F.lit(float(m + 1)) / (F.col("df") + 1))).alias("weight")))
+    # Terms in more than HOT_TERM_SHARE of the documents would pile up in one partition of
+    # the join; their few frequencies are broadcast instead, and only the rest shuffle.
+    hot = F.broadcast(doc_freq.where(F.col("df") > max(1, int(m * HOT_TERM_SHARE))))
+    tagged = tf.join(hot, "term", "left")
+    cold = tagged.where(F.col("df").isNull()).drop("df").join(doc_freq, "term")
+    joined = tagged.where(F.col("df").isNotNull()).unionByName(cold)
+    return joined.select(id_col, "term", "tf",
+                         (F.col("tf") * F.log(F.lit(float(m + 1)) / (F.col("df") + 1))).alias("weight"))
 
 
 def category_codes(df: DataFrame, columns: Sequence[str], first_position: int) -> DataFrame:
