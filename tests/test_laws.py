@@ -316,3 +316,17 @@ def test_syslog_ingest_restart_neither_loses_nor_repeats(spark, small):
     got = spark.read.parquet(f"{out}/table")
     assert got.count() == read_table(spark, small, "syslog_lines").count()
     assert got.select("day").distinct().count() >= 1
+
+
+def test_writers_refuse_to_overwrite_a_caller_path(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from lodestar.sources.files import copy_text_dataset, write_text
+    lines = spark.createDataFrame([("a",), ("b",)], "value string")
+    write_text(lines, str(tmp_path / "src"))
+    copy_text_dataset(spark, str(tmp_path / "src"), str(tmp_path / "dst"))
+    with pytest.raises(AnalysisException):
+        copy_text_dataset(spark, str(tmp_path / "src"), str(tmp_path / "dst"))
+    with pytest.raises(AnalysisException):
+        write_text(lines, str(tmp_path / "src"))
+    assert sorted(r[0] for r in spark.read.text(str(tmp_path / "dst")).collect()) == ["a", "b"]
