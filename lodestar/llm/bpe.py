@@ -36,7 +36,9 @@ LONG_PIECE = 64
 KEPT_PIECES = 1_000_000
 
 
-def _character_classes() -> np.ndarray:
+@lru_cache(maxsize=1)
+def character_classes() -> np.ndarray:
+    """For each code point: letter, number, white space or other."""
     out = np.full(0x110000, OTHER, dtype=np.uint8)
     for code in range(0x110000):
         kind = unicodedata.category(chr(code))[0]
@@ -103,7 +105,7 @@ class Codec:
                     pairs[(a << 32) + b + 1] = rank
         self.pairs = HashTable(len(pairs))
         self.pairs.put(np.fromiter(pairs, dtype=np.uint64), np.fromiter(pairs.values(), dtype=np.int32))
-        self.classes = _character_classes()
+        self.classes = character_classes()
         self.code_values = mix64(np.arange(1, 0x110001, dtype=np.uint64))
         self.forget()
 
