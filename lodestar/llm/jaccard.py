@@ -33,8 +33,9 @@ from lodestar.session import run_dir
 from lodestar.tables import read_table
 
 COUNTER_BITS = 20
-#: Bits of the parity map of a set; two maps differ in no more bits than the sets in elements.
-MAP_BITS = 1024
+#: Cells of the map of a set, which counts its elements by hash (up to 255 in a cell). The counts of two
+#: maps differ by no more in total than the sets differ in elements.
+MAP_CELLS = 1024
 ENTRIES_PER_TASK = 4_000_000
 TILE_ROWS = 2_048
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -100,10 +101,10 @@ def set_names(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
-def parity_maps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def count_maps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    cells = np.bincount(owner * MAP_BITS + (shingles % np.uint64(MAP_BITS)).astype(np.int64), minlength=len(sizes) * MAP_BITS)
-    return np.packbits((cells & 1).astype(np.uint8).reshape(len(sizes), MAP_BITS), axis=1)
+    cells = np.bincount(owner * MAP_CELLS + (shingles % np.uint64(MAP_CELLS)).astype(np.int64), minlength=len(sizes) * MAP_CELLS)
+    return np.minimum(cells, 255).astype(np.uint8).reshape(len(sizes), MAP_CELLS)
 
 
 @dataclass
@@ -169,7 +170,7 @@ def _describe(docs: DataFrame, like: Likeness, words: int) -> DataFrame:
             kind = part.column(0).type
             shingles, sizes = shingle_sets(texts, words)
             names = set_names(shingles, sizes)
-            maps = parity_maps(shingles, sizes)
+            maps = count_maps(shingles, sizes)
             found = cut_into_segments(shingles, sizes, like)
             if len(found.owner):
                 counts += np.bincount(_counter(found.content), minlength=len(counts)).astype(np.uint32)
@@ -195,7 +196,11 @@ _DESCRIBED = ["key", "size", "name", "map", "few", "fewer", "counts"]
 
 
 def _cost_levels(described: DataFrame) -> np.ndarray:
-    """For each counter the logarithm of its count over all documents, in units of twice the mean."""
+    """For each counter the logarithm of its count over all documents, in fine steps.
+
+    Counters are shared by many contents, but those with a frequent one among them stand out, and a set
+    needs only about half of its segments.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
@@ -206,7 +211,7 @@ def _cost_levels(described: DataFrame) -> np.ndarray:
 
     parts = described.where("counts is not null").select("counts").repartition(4).mapInArrow(add, "counts binary").collect()
     total = sum(np.frombuffer(row["counts"], dtype=np.int64) for row in parts)
-    return np.log2(1 + total / (2 * max(1.0, total.mean()))).astype(np.uint8)
+    return (64 * np.log2(1 + total / max(1.0, total.mean()))).astype(np.uint16)
 
 
 def _index(docs: DataFrame, like: Likeness, words: int, levels, finest: int, deletions: int, tasks: int) -> DataFrame:
@@ -309,18 +314,18 @@ def _match(index: DataFrame, tasks: int) -> DataFrame:
 
 
 def _possible(like: Likeness, size_a: np.ndarray, map_a: np.ndarray, size_b: np.ndarray, map_b: np.ndarray) -> np.ndarray:
-    """Whether sizes and parity maps (as rows of 64-bit words) leave room for a link."""
-    apart = np.bitwise_count(map_a ^ map_b).sum(axis=-1, dtype=np.int64)
+    """Whether sizes and count maps leave room for a link."""
+    apart = (np.maximum(map_a, map_b) - np.minimum(map_a, map_b)).sum(axis=-1, dtype=np.int64)
     most = like.most_different(size_a + size_b)
     return (np.abs(size_a - size_b) <= most) & (apart <= most)
 
 
 def _maps(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint64).reshape(-1, MAP_BITS // 64)
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, MAP_CELLS)
 
 
 def _plausible(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
-    """The pairs ``a, b`` that sizes and parity maps can't rule out."""
+    """The pairs ``a, b`` that sizes and count maps can't rule out."""
     facts = sets.select("name", "size", "map")
     a, b = (facts.select(F.col("name").alias(x), F.col("size").alias(f"size_{x}"), F.col("map").alias(f"map_{x}")) for x in "ab")
 
