@@ -355,43 +355,50 @@ def _left_apart(members: DataFrame, labels: DataFrame, sets: DataFrame, like: Li
     tiled = labelled.join(mixed, "entry").join(facts, "a").select("entry", "a", "label", "size", "map", tile.alias("tile"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found_a, found_b = [], []
         for rows in _whole_groups(batches):
-            name, label, size = (rows[c].to_numpy() for c in ("a", "label", "size"))
+            group, name, label, size = (rows[c].to_numpy() for c in ("group", "a", "label", "size"))
             maps = _maps(rows["map"].combine_chunks())
-            for i in range(len(name) - 1):
-                other = np.flatnonzero(label[i + 1 :] != label[i]) + i + 1
-                if len(other):
-                    other = other[_possible(like, size[i], maps[i], size[other], maps[other])]
-                    found_a.append(np.maximum(name[i], name[other]))
-                    found_b.append(np.minimum(name[i], name[other]))
-            if sum(map(len, found_a)) > 1_000_000:
-                a, b = _distinct_pairs(np.concatenate(found_a), np.concatenate(found_b))
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
-                found_a, found_b = [], []
-        if found_a:
-            a, b = _distinct_pairs(np.concatenate(found_a), np.concatenate(found_b))
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            later = np.searchsorted(group, group, side="right") - np.arange(len(group)) - 1
+            before = np.concatenate([[0], np.cumsum(later)])
+            begin, found = 0, []
+            while begin < len(group):  # about a million pairs of rows at a time
+                end = max(begin + 1, int(np.searchsorted(before, before[begin] + 1_000_000, side="right")) - 1)
+                i = np.repeat(np.arange(begin, end), later[begin:end])
+                j = i + 1 + np.arange(len(i)) - (before[i] - before[begin])
+                keep = (label[i] != label[j]) & (np.abs(size[i] - size[j]) <= like.most_different(size[i] + size[j]))
+                low, high = np.minimum(name[i[keep]], name[j[keep]]), np.maximum(name[i[keep]], name[j[keep]])
+                i, j = i[keep], j[keep]
+                order = np.lexsort((low, high))
+                new = np.ones(len(order), dtype=bool)
+                new[1:] = (low[order][1:] != low[order][:-1]) | (high[order][1:] != high[order][:-1])
+                once = order[new]
+                for k in range(0, len(once), 10_000):
+                    some = once[k : k + 10_000]
+                    some = some[_possible(like, size[i[some]], maps[i[some]], size[j[some]], maps[j[some]])]
+                    found.append((high[some], low[some]))
+                begin = end
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["a", "b"])
 
     grouped = tiled.select(F.xxhash64("entry", "tile").alias("group"), "a", "label", "size", "map")
     return grouped.repartition("group").sortWithinPartitions("group").mapInArrow(run, "a long, b long").distinct()
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Tables of the rows of one ``group`` each, from batches sorted by it."""
-    rest: pa.Table | None = None
+    """Tables of whole groups, from batches sorted by column ``group``."""
+    rest: list[pa.RecordBatch] = []
     for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if rest is None else pa.concat_tables([rest, table])
-        group = table["group"].to_numpy()
-        cuts = np.append(np.flatnonzero(np.diff(group)) + 1, len(group))
-        begin = 0
-        for end in cuts[:-1]:
-            yield table.slice(begin, end - begin)
-            begin = end
-        rest = table.slice(begin)
-    if rest is not None and rest.num_rows:
-        yield rest
+        if not batch.num_rows:
+            continue
+        group = batch["group"].to_numpy()
+        cut = int(np.searchsorted(group, group[-1]))
+        if cut or (rest and rest[-1]["group"][-1].as_py() != group[0]):
+            if rest or cut:
+                yield pa.Table.from_batches([*rest, batch.slice(0, cut)])
+            rest = []
+        rest.append(batch.slice(cut))
+    if rest:
+        yield pa.Table.from_batches(rest)
 
 
 def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, like: Likeness, words: int) -> DataFrame:
