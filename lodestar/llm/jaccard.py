@@ -209,9 +209,14 @@ def _cost_levels(described: DataFrame) -> np.ndarray:
                 total += np.frombuffer(counts.as_buffer(), dtype=np.uint32)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["counts"])
 
-    parts = described.where("counts is not null").select("counts").repartition(4).mapInArrow(add, "counts binary").collect()
-    total = sum(np.frombuffer(row["counts"], dtype=np.int64) for row in parts)
-    return (64 * np.log2(1 + total / max(1.0, total.mean()))).astype(np.uint16)
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(counts.as_buffer(), dtype=np.int64) for batch in batches for counts in batch.column(0))
+        levels = (64 * np.log2(1 + total / max(1.0, total.mean()))).astype(np.uint16)
+        yield pa.RecordBatch.from_arrays([pa.array([levels.tobytes()], pa.binary())], names=["levels"])
+
+    # Eight tasks add up all counts, and one their eight sums.
+    sums = described.where("counts is not null").select("counts").repartition(8).mapInArrow(add, "counts binary")
+    return np.frombuffer(sums.repartition(1).mapInArrow(finish, "levels binary").first()["levels"], dtype=np.uint16)
 
 
 def _index(docs: DataFrame, like: Likeness, words: int, levels, finest: int, deletions: int, tasks: int) -> DataFrame:
@@ -281,14 +286,13 @@ def _match(index: DataFrame, tasks: int) -> DataFrame:
     of three sets or more, their members (b null)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contents, names, task = [], [], 0
+        contents, names = [], []
         for batch in batches:
-            for number, content, name, which in zip(*(c.to_pylist() for c in batch.columns)):
+            for _, content, name, which in zip(*(c.to_pylist() for c in batch.columns)):
                 contents.append(np.frombuffer(content, dtype=np.uint32))
                 name = np.frombuffer(name, dtype=np.int64)
                 wide = len(which) == 4 * len(contents[-1])
                 names.append(name[np.frombuffer(which, dtype=np.uint32 if wide else np.uint16)])
-                task = number
         if not contents:
             return
         content, name = np.concatenate(contents), np.concatenate(names)
@@ -302,8 +306,12 @@ def _match(index: DataFrame, tasks: int) -> DataFrame:
         lengths = np.diff(starts, append=len(content))
         first, size = np.repeat(name[starts], lengths), np.repeat(lengths, lengths)
         a, b = _distinct_pairs(name[name != first], first[name != first])
-        large = size > 2
-        entry = (content[large] << 24) + task
+        # An entry is named by its members, so that contents with the same members are one entry.
+        entries = mix64(np.add.reduceat(mix64(name.view(np.uint64)), starts)).view(np.int64)
+        once = np.zeros(len(starts), dtype=bool)
+        once[np.unique(entries, return_index=True)[1]] = True
+        large = (size > 2) & np.repeat(once, lengths)
+        entry = np.repeat(entries, lengths)[large]
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate([np.zeros(len(a), dtype=np.int64), entry]), mask=np.arange(len(a) + len(entry)) < len(a)),
              pa.array(np.concatenate([a, name[large]])),
@@ -464,7 +472,7 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text", words
     _links(spark.read.parquet(f"{folder}/pairs"), docs, sets, like, words).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     labels = connected_components(links)
-    _left_apart(matches.where("b is null").select("entry", "a"), labels, sets, like).write.parquet(f"{folder}/apart")
+    _left_apart(matches.where("b is null").select("entry", "a").distinct(), labels, sets, like).write.parquet(f"{folder}/apart")
     _links(spark.read.parquet(f"{folder}/apart"), docs, sets, like, words).write.parquet(f"{folder}/more-links")
     # The components so far stand for their links.
     more = spark.read.parquet(f"{folder}/more-links").unionByName(labels.select(F.col("node").alias("a"), F.col("component").alias("b")))

@@ -7,6 +7,7 @@ vector per text.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -49,8 +50,8 @@ def trigrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 def linear_svm(x: np.ndarray, positive: np.ndarray, cost: float = 10.0, rounds: int = 40) -> tuple[np.ndarray, float]:
     """Weights and bias of a soft-margin linear SVM, by coordinate ascent on the dual."""
     y = np.where(positive, 1.0, -1.0)
-    x = np.column_stack([x, np.ones(len(x))])
-    inner = x @ x.T
+    x = np.column_stack([x, np.ones(len(x), dtype=np.float32)])
+    inner = (x @ x.T).astype(np.float64)
     alpha, margin = np.zeros(len(x)), np.zeros(len(x))
     shuffle = np.random.default_rng(7)
     for _ in range(rounds):
@@ -59,7 +60,7 @@ def linear_svm(x: np.ndarray, positive: np.ndarray, cost: float = 10.0, rounds:
             if new != alpha[i]:
                 margin += (new - alpha[i]) * y[i] * inner[i]
                 alpha[i] = new
-    weights = (alpha * y) @ x
+    weights = (alpha * y).astype(np.float32) @ x
     return weights[:-1], float(weights[-1])
 
 
@@ -141,20 +142,27 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang", key: str =
         for part, texts in text_chunks(batches, "value"):
             grams, rows = trigrams(texts)
             counts = np.bincount((rows << TRIGRAM_BITS) + grams, minlength=len(texts) << TRIGRAM_BITS).reshape(len(texts), -1)
-            shares = (SCALE * counts / np.maximum(1, counts.sum(axis=1))[:, None]).astype(np.float32)
+            shares = (SCALE * counts / np.maximum(1, counts.sum(axis=1))[:, None]).astype(np.float16)
             keep = np.flatnonzero(counts.any(axis=1))
             yield pa.RecordBatch.from_arrays([part.column(1).take(pa.array(keep)), pa.array([shares[i].tobytes() for i in keep], pa.binary())],
                                              names=["name", "shares"])
 
     named.join(F.broadcast(picked.distinct()), "key").mapInArrow(describe, "name string, shares binary").write.parquet(folder)
-    rows = spark.read.parquet(folder).toArrow()
-    if not rows.num_rows:
-        return None
-    names = np.array(rows["name"].to_pylist(), dtype=object)
-    x = np.frombuffer(b"".join(rows["shares"].to_pylist()), dtype=np.float32).reshape(len(names), -1)
     family_of = {code: family for family, codes in families.items() for code in codes}
-    family = np.array([family_of.get(name, name) for name in names], dtype=object)
-    return LanguageModel(Choice.fit(x, family), {f: Choice.fit(x[family == f], names[family == f]) for f in set(family.tolist())})
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(batch.column(0).to_pylist(), b"".join(batch.column(1).to_pylist())) for batch in batches if batch.num_rows]
+        if not parts:
+            return
+        names = np.array([name for some, _ in parts for name in some], dtype=object)
+        x = np.frombuffer(b"".join(shares for _, shares in parts), dtype=np.float16).reshape(len(names), -1).astype(np.float32)
+        family = np.array([family_of.get(name, name) for name in names], dtype=object)
+        model = LanguageModel(Choice.fit(x, family), {f: Choice.fit(x[family == f], names[family == f]) for f in set(family.tolist())})
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+    # The bounded sample fits one task, which spares the driver.
+    fitted = spark.read.parquet(folder).repartition(1).mapInArrow(learn, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else None
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, key: str = "doc_id", text: str = "text") -> DataFrame:
