@@ -19,8 +19,8 @@ SYSLOG_PATTERN = (r"(?s)^(" + "|".join(MONTHS) + r") ( [1-9]|[0-3][0-9]) ([0-9]{
                   r"(\S+) ([^ \[:]+)(\[([0-9]+)\])?: (.*)$")
 DEFAULT_PRIORITY = 13
 FACILITY_NAMES = ("kernel", "user-level", "mail", "daemon", "security/authorization", "syslogd",
-                  "line printer", "network news", "UUCP", "clock", "security/authorization", "FTP",
-                  "NTP", "log audit", "log alert", "clock", "local0", "local1", "local2", "local3",
+                  "line printer", "network news", "uucp", "clock", "security/authorization", "ftp",
+                  "ntp", "log audit", "log alert", "clock", "local0", "local1", "local2", "local3",
                   "local4", "local5", "local6", "local7")
 SEVERITY_NAMES = ("emergency", "alert", "critical", "error", "warning", "notice", "informational", "debug")
 
@@ -48,6 +48,24 @@ def priority_parts(priority) -> tuple[Column, Column]:
     return (p / 8).cast("int"), (p % 8).cast("int")
 
 
+#: A whole message: an optional ``<priority>`` of 0 to 191 without leading zeros, then the line itself.
+PRIORITY_PATTERN = SYSLOG_PATTERN.replace("(?s)^", "(?s)^(?:<([0-9]|[1-9][0-9]|1[0-8][0-9]|19[01])>)?", 1)
+
+
+def with_priority(df: DataFrame, message_col: str = "message") -> DataFrame:
+    """Messages that parse as syslog, with priority, facility and severity as numbers and names."""
+    given = F.regexp_extract(message_col, PRIORITY_PATTERN, 1)
+    priority = F.when(given == "", F.lit(DEFAULT_PRIORITY)).otherwise(given.cast("int"))
+    facility, severity = priority_parts("priority")
+
+    def name(number: str, names: tuple[str, ...]) -> Column:
+        return F.get(F.array(*[F.lit(x) for x in names]), F.col(number))
+
+    return (df.where(F.col(message_col).rlike(PRIORITY_PATTERN)).withColumn("priority", priority)
+            .withColumns({"facility": facility, "severity": severity})
+            .withColumns({"facility_name": name("facility", FACILITY_NAMES), "severity_name": name("severity", SEVERITY_NAMES)}))
+
+
 def parse_syslog(df: DataFrame, type_col: str = "type", message_col: str = "message",
                  received_col: str = "received_at", host_col: str = "host") -> DataFrame:
     """Add the parsed syslog fields; rows of other types, or that do not match, get nulls."""

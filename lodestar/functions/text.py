@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT32_PATTERN = r"^[+-]?[0-9]+$"
+INT32_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:
@@ -27,7 +27,7 @@ def split_dropping_trailing(text, sep: str) -> Column:
     """
     t = _col(text)
     quoted = "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep
-    trimmed = F.regexp_replace(t, f"({quoted})+$", "")
+    trimmed = F.regexp_replace(t, rf"({quoted})+\z", "")
     return F.when(t.isNull(), F.lit(None)).when(trimmed == "", F.array().cast("array<string>")) \
         .otherwise(F.split(trimmed, quoted))
 
@@ -83,7 +83,7 @@ def int_bucket(token, threshold: int = 500, above: str = "above_500",
 
 def is_number(text) -> Column:
     """A plain decimal number: sign, digits, optional fraction and exponent."""
-    return F.coalesce(_col(text).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), F.lit(False))
+    return F.coalesce(_col(text).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), F.lit(False))
 
 
 def composite_key(*cols, sep: str = "::") -> Column:

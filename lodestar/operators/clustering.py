@@ -35,7 +35,7 @@ def cluster_means(assigned: DataFrame, dim: int) -> dict[int, list[float]]:
 
 
 def kmeans(points: DataFrame, k: int, dim: int, seeds=SEEDS, max_iter: int = 100,
-           finish_rounds: int = 20) -> DataFrame:
+           finish_rounds: int = 1000) -> DataFrame:
     """Add ``cluster`` (0..k-1) to every point; centres are the means of their clusters."""
     data = points.withColumn("_vec", array_to_vector("features")).cache()
     best = None
@@ -55,6 +55,8 @@ def kmeans(points: DataFrame, k: int, dim: int, seeds=SEEDS, max_iter: int = 100
         assigned = moved.drop("cluster").withColumnRenamed("_next", "cluster")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"points still change cluster after {finish_rounds} more rounds")
     data.unpersist()
     return assigned.withColumn("cluster", F.col("cluster").cast("int"))
 

@@ -109,11 +109,15 @@ DOCUMENT_SCHEMA = "_id string, category string, body string"
 
 
 def article_document_copy_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Write articles as JSON documents keyed by ``_id`` and read the collection back."""
+    """Write articles as JSON documents keyed by ``_id`` and read the collection back; a difference is an error."""
     out = run_dir(spark, "article_documents")
     docs = _articles(spark, folder).select(F.col("article_id").cast("string").alias("_id"), "category", "body")
     write_documents(docs, f"{out}/collection")
-    return read_documents(spark, f"{out}/collection", DOCUMENT_SCHEMA)
+    copied = read_documents(spark, f"{out}/collection", DOCUMENT_SCHEMA)
+    digest = [F.count("*"), F.sum(F.xxhash64("_id", "category", "body").cast("decimal(38,0)"))]
+    if docs.agg(*digest).first() != copied.agg(*digest).first():
+        raise RuntimeError("the document collection differs from the articles")
+    return copied
 
 
 ARTICLE_WORD_COUNT_SQL = """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.functions.logs import contains_term, hour_start, parse_syslog
+from lodestar.functions.logs import contains_term, hour_start, parse_syslog, with_priority
 from lodestar.tables import read_table
 
 SEARCH_TERM = "session"
@@ -18,6 +18,12 @@ def search_summary(parsed: DataFrame, term: str, by=("syslog_hostname", "syslog_
             .agg(F.count(F.lit(1)).alias("hits")))
 
 
+def syslog_priority_report_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Facility and severity, by number and name, of every syslog message received over the network."""
+    messages = read_table(spark, folder, "syslog_datagrams").select("sender", "received_at", "message")
+    return with_priority(messages)
+
+
 def log_search_summary_query(spark: SparkSession, folder: str) -> DataFrame:
     """Hits of 'session' in parsed syslog messages per host, program and hour."""
     return search_summary(parse_syslog(read_table(spark, folder, "syslog_lines")), SEARCH_TERM)

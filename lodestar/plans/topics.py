@@ -100,12 +100,29 @@ def metrics_first_fields_query(spark: SparkSession, folder: str) -> DataFrame:
     return metrics_first_fields(_metrics(spark, folder))
 
 
+def metrics_table(lines: DataFrame) -> DataFrame:
+    """Metrics lines by field position: a name, five integers (null if malformed), and the surplus text."""
+    fields = F.split("text", ",", 7)
+    numbers = {f"m{i}": int32_or_null(F.get(fields, F.lit(i))) for i in range(1, 6)}
+    return lines.select("partition", "offset", F.get(fields, F.lit(0)).alias("name"), *[c.alias(n) for n, c in numbers.items()],
+                        F.get(fields, F.lit(6)).alias("rest")).withColumn(
+        "valid", F.forall(F.array(*numbers), lambda m: m.isNotNull()))
+
+
+def metrics_table_query(spark: SparkSession, folder: str) -> DataFrame:
+    """All metrics messages as a typed table; one bad field leaves the others alone."""
+    return metrics_table(_metrics(spark, folder))
+
+
 STORE_SCHEMA = "owner string, email string, age bigint, store struct<fruit: array<string>, bicycle: struct<color: string>>"
 
 
 def store_documents(lines: DataFrame) -> DataFrame:
     """Parse store messages as JSON objects; text that is not valid JSON gives nulls."""
-    valid = F.json_object_keys("text").isNotNull()
+    # The two wraps only parse if nothing but white space follows the object.
+    alone = (F.json_array_length(F.concat(F.lit("["), "text", F.lit("]"))) == 1) & (F.get_json_object(
+        F.concat(F.lit('{"document":'), "text", F.lit(',"end":1}')), "$.end") == "1")
+    valid = F.json_object_keys("text").isNotNull() & alone
     doc = F.when(valid, F.from_json("text", STORE_SCHEMA))
     return lines.select("partition", "offset", "ts", "text", doc.alias("doc"))
 
@@ -115,13 +132,19 @@ def json_path(text, path: str):
     return F.get_json_object(text if not isinstance(text, str) else F.col(text), path)
 
 
+def json_value(text: str, path: str):
+    """Like :func:`json_path`, but as JSON text: a string keeps its quotes."""
+    value = F.try_variant_get(F.try_parse_json(text), path, "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(json_path(text, path))
+
+
 def store_json_paths(docs: DataFrame) -> DataFrame:
     valid = F.col("doc").isNotNull()
     return docs.select(
         "partition", "offset",
         F.when(valid, json_path("text", "$.owner")).alias("owner"),
         F.when(valid, json_path("text", "$.email")).alias("email"),
-        F.when(valid, json_path("text", "$.store.fruit[0]")).alias("first_fruit"),
+        F.when(valid, json_value("text", "$.store.fruit[0]")).alias("first_fruit"),
         F.when(valid, json_path("text", "$.store.fruit[0].type")).alias("first_fruit_type"),
         F.when(valid, json_path("text", "$.store.bicycle.color")).alias("bicycle_color"),
     )
@@ -153,8 +176,9 @@ def store_teen_owners_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_owners_by_age(docs: DataFrame) -> DataFrame:
     """Owners sorted by numeric age (then partition, offset), numbered; age not returned."""
-    aged = docs.where(F.col("doc.age").isNotNull()).select(
-        "partition", "offset", F.col("doc.owner").alias("owner"), F.col("doc.age").alias("age"))
+    age = F.when(F.col("doc").isNotNull(), F.from_json("text", "age double")["age"])
+    aged = docs.select("partition", "offset", F.col("doc.owner").alias("owner"), age.alias("age")).where(
+        F.abs("age") < float("inf"))
     ranked = with_position(aged, [F.col("age"), F.col("partition"), F.col("offset")])
     return ranked.select("position", "owner")
 
@@ -221,7 +245,7 @@ WHERE json_type(doc->'$.age') IN ('UBIGINT', 'BIGINT') AND CAST(doc->>'$.age' AS
 """
 
 STORE_OWNERS_BY_AGE_SQL = _STORE_SQL + """
-SELECT row_number() OVER (ORDER BY CAST(doc->>'$.age' AS BIGINT), partition, "offset") AS position,
+SELECT row_number() OVER (ORDER BY CAST(doc->>'$.age' AS DOUBLE), partition, "offset") AS position,
        doc->>'$.owner' AS owner FROM j
-WHERE json_type(doc->'$.age') IN ('UBIGINT', 'BIGINT')
+WHERE json_type(doc->'$.age') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
 """

@@ -21,24 +21,20 @@ def slice_bounds(df: DataFrame, order_col: str, slices: int) -> list[tuple[int,
     return [(lo + i * width, lo + (i + 1) * width) for i in range(slices) if lo + i * width <= hi]
 
 
-def write_slices(df: DataFrame, order_col: str, bounds: list[tuple[int, int]], destination: str,
-                 files_per_slice: int = 1) -> None:
-    """Append each slice to ``destination`` in order (one write per slice)."""
-    t = F.unix_micros(order_col)
-    source = df.persist()
-    try:
-        for lo, hi in bounds:
-            part = source.where((t >= lo) & (t < hi))
-            part.coalesce(files_per_slice).write.mode("append").parquet(destination)
-    finally:
-        source.unpersist()
-
-
-def replay_as_files(df: DataFrame, order_col: str, destination: str, slices: int = 10,
-                    files_per_slice: int = 1) -> list[tuple[int, int]]:
+def write_slices(df: DataFrame, order_col: str, bounds: list[tuple[int, int]], destination: str) -> None:
+    """Append each slice to ``destination`` in order, written by as many tasks as the table's scan has.
+
+    The time range reaches the scan as a filter, so each write reads little more than its slice.
+    """
+    for lo, hi in bounds:
+        begin, end = (F.timestamp_micros(F.lit(t)) for t in (lo, hi))
+        df.where((F.col(order_col) >= begin) & (F.col(order_col) < end)).write.mode("append").parquet(destination)
+
+
+def replay_as_files(df: DataFrame, order_col: str, destination: str, slices: int = 10) -> list[tuple[int, int]]:
     """Stage the whole table under ``destination`` as time-ordered slices; returns the bounds."""
     bounds = slice_bounds(df, order_col, slices)
-    write_slices(df, order_col, bounds, destination, files_per_slice)
+    write_slices(df, order_col, bounds, destination)
     return bounds
 
 

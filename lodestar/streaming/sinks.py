@@ -42,9 +42,13 @@ def latest_per_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def state_partitions(spark: SparkSession) -> int:
-    """State partitions for a new stream: the session's shuffle partitions, capped at the cluster's cores."""
+    """State partitions for a new stream: the session's shuffle partitions.
+
+    One machine gains nothing from more partitions than cores, so a local session takes no more.
+    """
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(shuffle, spark.sparkContext.defaultParallelism))
+    context = spark.sparkContext
+    return min(shuffle, context.defaultParallelism) if context.master.startswith("local[") else shuffle
 
 
 def run_available(writer, partitions: int | None = None) -> list[dict]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "shop_log", "ratings", "ad_impressions", "members", "follows", "articles",
     "syslog_lines", "cell_puts", "employee_writes", "point_lines", "agent_events",
-    "topic_messages",
+    "topic_messages", "syslog_datagrams",
 )
 
 
