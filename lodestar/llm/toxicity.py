@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.llm.arrays import HashTable, mix64, powers64, starts_of, text_chunks
@@ -136,8 +136,8 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     totals = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
     if len(totals) < 2:
         return ToxicityModel(np.zeros(0, dtype=np.uint64), np.zeros(0), -3.0)
-    ranked = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
-    picked = usable.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= rows_per_class).drop("rank")
+    clean, toxic = (usable.where(F.col("label") == c).orderBy(F.xxhash64("key"), "key").limit(rows_per_class) for c in (0, 1))
+    picked = clean.union(toxic)
     folder = run_dir(spark, "toxicity")
     docs.select(docs[key].alias("key"), docs[text].alias("value")).join(F.broadcast(picked), "key").select("label", "value").write.parquet(folder)
     sample = spark.read.parquet(folder)
