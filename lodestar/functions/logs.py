@@ -104,3 +104,20 @@ def utc_day(ts) -> Column:
 def contains_term(text, term: str) -> Column:
     """Case-insensitive substring test."""
     return F.coalesce(F.lower(_col(text)).contains(term.lower()), F.lit(False))
+
+
+ACCESS_LINE = (r'^\S+ \S+ \S+ \[[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}(:[0-9]{2}){3} [+-][0-9]{4}\] '
+               r'"[^"]*" [0-9]{3} ([0-9]+|-)\z')
+
+
+def parse_access_lines(lines: DataFrame) -> DataFrame:
+    """``time, client, status, bytes`` of web server access lines (column ``message``); other lines are left out.
+
+    The pattern is matched once. It fixes the spaces around the quoted request, so the parts can then be split off.
+    """
+    before = F.split(F.substring_index("message", '"', 1), " ")
+    after = F.split(F.substring_index("message", '" ', -1), " ")
+    time = F.concat_ws(" ", before[3], before[4])
+    return lines.where(F.col("message").rlike(ACCESS_LINE)).select(
+        F.try_to_timestamp(time, F.lit("'['dd/MMM/yyyy:HH:mm:ss Z']'")).alias("time"), before[0].alias("client"),
+        after[0].cast("int").alias("status"), F.coalesce(after[1].try_cast("bigint"), F.lit(0)).alias("bytes")).where("time is not null")

@@ -1,11 +1,9 @@
 """Graph analytics on edge DataFrames ``(src, dst)``.
 
-PageRank is a loop of join + aggregate: the weighted edge table is computed and
-checkpointed once (left in its balanced (src, dst) partitioning); the rank table is
-broadcast only while its counted size is within bounds (otherwise the join stays a
-shuffle join, with adaptive skew handling for very popular sources), contributions
-are summed with a map-side partial aggregate, and lineage is cut with reliable
-checkpoints every few rounds.
+PageRank is a loop of join + aggregate.  The weighted edges are computed once and
+stay partitioned by source, with very popular sources cut into parts, so a round only moves
+ranks; contributions are summed with a map-side partial aggregate, and lineage is cut with
+reliable checkpoints every few rounds.
 
 Triangle counting orients each edge from the lower to the higher (degree, id)
 endpoint, so a vertex's out-degree is at most sqrt(2m); each triangle is then found
@@ -18,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.operators.ordering import DEFAULT_BROADCAST_ROWS, maybe_broadcast
 from lodestar.session import ensure_checkpoint_dir
 
+PART_EDGES = 100_000  # edges of one vertex that stay together
+
 
 def canonical_edges(edges: DataFrame) -> DataFrame:
     """Put the smaller id first; repeats and self-loops are kept."""
@@ -50,28 +49,49 @@ def edge_weights(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, reset: float, start: float, iterations: int = 10,
-             checkpoint_every: int = 3, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+             checkpoint_every: int = 3, part_edges: int = PART_EDGES) -> DataFrame:
     """Un-normalised PageRank: r'(v) = reset + (1 - reset) * sum(r(u) * copies / outdeg(u)).
 
     Dead ends lose their rank.  Returns ``(id, rank)`` for every endpoint.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    # Keep the (src, dst) partitioning of the edge aggregate: it is balanced even when
-    # one source holds a large share of the edges, which a partitioning by src is not.
+    ensure_checkpoint_dir(edges.sparkSession)
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     weighted = edge_weights(edges).select("src", "dst", (F.col("copies") * F.col("weight")).alias("w"))
-    weighted = weighted.checkpoint(eager=True)
-    vertices = vertices_of(weighted).checkpoint(eager=True)
-    n_vertices = vertices.count()
+    parts = weighted.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / part_edges).alias("parts"))
+    placed = (weighted.join(parts, "src").withColumn("part", F.pmod(F.xxhash64("dst"), "parts"))
+              .select("src", "part", "dst", "w").repartition(n, "src", "part").checkpoint(eager=True))
+    vertices = (vertices_of(placed).join(parts.withColumnRenamed("src", "id"), "id", "left")
+                .repartition(n, "id").checkpoint(eager=True))
     ranks = vertices.withColumn("rank", F.lit(float(start)))
     for i in range(iterations):
-        contrib = (weighted.join(maybe_broadcast(ranks.withColumnRenamed("id", "src"), n_vertices, max_broadcast_rows), "src")
-                   .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
-        ranks = (vertices.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
-                 .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank")))
+        sources = ranks.where("parts is not null").select(
+            F.col("id").alias("src"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"), "rank")
+        contrib = placed.join(sources, ["src", "part"]).groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("s"))
+        ranks = vertices.join(contrib, "id", "left").select(
+            "id", "parts", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank"))
         if (i + 1) % checkpoint_every == 0 and i + 1 < iterations:
             ranks = ranks.checkpoint(eager=True)
-    return ranks
+    return ranks.select("id", "rank")
+
+
+def shared_follows(edges: DataFrame, part_edges: int = PART_EDGES) -> DataFrame:
+    """``(u, v, common)``: over how many accounts w the simple edges lead from u to w and from w to v.
+
+    An account with very many edges is cut into parts on both sides, so that no task pairs all its
+    followers with all it follows.
+    """
+    def cut(end: str, name: str) -> DataFrame:
+        return edges.groupBy(F.col(end).alias("w")).agg(F.ceil(F.count(F.lit(1)) / part_edges).cast("int").alias(name))
+
+    cuts = cut("dst", "ups").join(cut("src", "vps"), "w")
+    part = lambda column, parts: F.pmod(F.xxhash64(column), parts).cast("int")
+    each = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    into = edges.select(F.col("src").alias("u"), F.col("dst").alias("w")).join(cuts, "w").select(
+        "w", "u", part("u", "ups").alias("up"), each("vps").alias("vp"))
+    out = edges.select(F.col("src").alias("w"), F.col("dst").alias("v")).join(cuts, "w").select(
+        "w", "v", part("v", "vps").alias("vp"), each("ups").alias("up"))
+    return (into.join(out, ["w", "up", "vp"]).where(F.col("u") != F.col("v"))
+            .groupBy("u", "v").agg(F.count(F.lit(1)).alias("common")))
 
 
 def triangle_count(edges: DataFrame) -> DataFrame:

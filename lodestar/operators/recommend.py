@@ -17,15 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.operators.ordering import maybe_broadcast, top_k_per_group
+from lodestar.session import ensure_checkpoint_dir
 
 PAIR_CHUNK = 512
 
 
-def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """One rating per (user, item): the latest ``rated_at``, ties to the higher rating; nulls ignored."""
+def dated_ratings(ratings: DataFrame) -> DataFrame:
+    """One rating per (user, item) with its time: the latest ``rated_at``, ties to the higher rating; nulls ignored."""
     return (ratings.where(F.col("rating").isNotNull())
-            .groupBy("user_id", "item_id")
-            .agg(F.max_by("rating", F.struct("rated_at", "rating")).cast("bigint").alias("rating")))
+            .groupBy("user_id", "item_id").agg(F.max(F.struct("rated_at", "rating")).alias("last"))
+            .select("user_id", "item_id", F.col("last.rating").cast("bigint").alias("rating"), "last.rated_at"))
+
+
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """The rating of :func:`dated_ratings` without its time."""
+    return dated_ratings(ratings).drop("rated_at")
 
 
 def item_similarity(ratings: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
@@ -76,3 +82,22 @@ def recommend(ratings: DataFrame, similarity: DataFrame, k: int = 10) -> DataFra
     # Scores equal up to summation noise are ties, broken by item id.
     top = top_k_per_group(unrated, ["user_id"], [F.desc(F.round("score", 9)), F.asc("item_id")], k, "rank")
     return top.select("user_id", F.col("rank").cast("int"), "item_id", "score")
+
+
+def predict_last_ratings(dated: DataFrame) -> DataFrame:
+    """Predict each user's latest rating (ties to the higher item) from all other ratings.
+
+    Users with a single rating are left out.  ``prediction`` is null when no other item of the
+    user is similar to the one held out.
+    """
+    last = (dated.groupBy("user_id").agg(F.max(F.struct("rated_at", "item_id")).alias("last"), F.count(F.lit(1)).alias("n"))
+            .where("n > 1").select("user_id", F.col("last.item_id").alias("held")))
+    ensure_checkpoint_dir(dated.sparkSession)
+    marked = dated.join(last, "user_id", "left").select("user_id", "item_id", "rating", "held").checkpoint(eager=True)
+    held = marked.where(F.col("item_id") == F.col("held")).select("user_id", "item_id", "rating")
+    known = marked.where(F.col("held").isNull() | (F.col("item_id") != F.col("held")))
+    wanted = known.where("held is not null").select("user_id", F.least("item_id", "held").alias("item_a"),
+                                                    F.greatest("item_id", "held").alias("item_b"), F.col("rating").alias("r"))
+    near = wanted.join(item_similarity(known.select("user_id", "item_id", "rating")), ["item_a", "item_b"])
+    predicted = near.groupBy("user_id").agg((F.sum(F.col("similarity") * F.col("r")) / F.sum("similarity")).alias("prediction"))
+    return held.join(predicted, "user_id", "left").select("user_id", "item_id", F.col("rating").cast("int"), "prediction")

@@ -45,13 +45,13 @@ def cells_latest_query(spark: SparkSession, folder: str) -> DataFrame:
 def cells_get_query(spark: SparkSession, folder: str) -> DataFrame:
     """Current cells of the requested row keys (missing keys give nothing)."""
     puts = read_table(spark, folder, "cell_puts")
-    return ops.get_rows(ops.latest_cells(puts), requested_keys(puts))
+    return ops.latest_cells(ops.get_rows(puts, requested_keys(puts)))
 
 
 def cells_delete_query(spark: SparkSession, folder: str) -> DataFrame:
     """The current cells left after deleting whole rows by key."""
     puts = read_table(spark, folder, "cell_puts")
-    return ops.delete_rows(ops.latest_cells(puts), keys_to_delete(puts))
+    return ops.latest_cells(ops.delete_rows(puts, keys_to_delete(puts)))
 
 
 def cells_scan_query(spark: SparkSession, folder: str) -> DataFrame:

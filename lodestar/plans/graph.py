@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodestar.operators import graph as g
+from lodestar.operators.ordering import top_k_per_group
 from lodestar.tables import read_table
 
 CANONICAL_RESET = 0.0001
@@ -92,3 +94,30 @@ def user_influence_query(spark: SparkSession, folder: str) -> DataFrame:
 
 USER_INFLUENCE_SQL = ("SELECT p.member_id, p.username, p.rank, t.triangles FROM (" + USER_PAGERANK_SQL +
                       ") p JOIN (" + USER_TRIANGLES_SQL + ") t USING (member_id)")
+
+
+def follow_suggestions(follows: DataFrame, members: DataFrame, k: int = 10) -> DataFrame:
+    """Per member the ``k`` accounts not yet followed that most of those they follow also follow."""
+    edges = g.simple_directed_edges(follows)
+    ids = members.select("member_id")
+    # Pairs can only start and end at members; the account between them needs no member row.
+    new = (g.shared_follows(edges).join(edges.toDF("u", "v"), ["u", "v"], "left_anti")
+           .join(ids.toDF("u"), "u", "left_semi").join(members.toDF("v", "suggested_username"), "v"))
+    top = top_k_per_group(new, ["u"], [F.desc("common"), F.asc("v")], k, "position")
+    return top.select(F.col("u").alias("member_id"), F.col("position").cast("int"), F.col("v").alias("suggested_id"),
+                      "suggested_username", "common")
+
+
+def follow_suggestions_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten accounts to follow for each member."""
+    return follow_suggestions(_follows(spark, folder), _members(spark, folder))
+
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH e AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst),
+c AS (SELECT a.src AS u, b.dst AS v, count(*) AS common FROM e a JOIN e b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY ALL),
+n AS (SELECT c.*, m.username FROM c JOIN members m ON m.member_id = c.v
+      WHERE u IN (SELECT member_id FROM members) AND NOT EXISTS (SELECT 1 FROM e WHERE e.src = u AND e.dst = v))
+SELECT u AS member_id, CAST(row_number() OVER (PARTITION BY u ORDER BY common DESC, v) AS INTEGER) AS position,
+       v AS suggested_id, username AS suggested_username, common FROM n QUALIFY position <= 10
+"""

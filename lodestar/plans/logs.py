@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.functions.logs import contains_term, hour_start, parse_syslog, with_priority
+from lodestar.functions.logs import contains_term, hour_start, parse_access_lines, parse_syslog, with_priority
 from lodestar.tables import read_table
 
 SEARCH_TERM = "session"
@@ -29,6 +29,30 @@ def log_search_summary_query(spark: SparkSession, folder: str) -> DataFrame:
     return search_summary(parse_syslog(read_table(spark, folder, "syslog_lines")), SEARCH_TERM)
 
 
+def web_traffic_report(lines: DataFrame) -> DataFrame:
+    """Per UTC hour: requests, errors (status 400 and above), distinct clients and bytes sent."""
+    return (parse_access_lines(lines).groupBy(hour_start("time").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") >= 400).alias("errors"),
+                 F.count_distinct("client").alias("clients"), F.sum("bytes").alias("bytes")))
+
+
+def web_traffic_report_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly traffic of the web servers from their shipped access lines."""
+    return web_traffic_report(read_table(spark, folder, "syslog_lines").where(F.col("type") == "nginx").select("message"))
+
+
+WEB_TRAFFIC_REPORT_SQL = r"""
+WITH m AS (
+  SELECT regexp_extract(message, '^(\S+) \S+ \S+ \[(\d\d/[A-Z][a-z]{2}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4})\] "[^"]*" (\d{3}) (\d+|-)$',
+                        ['client', 'time', 'status', 'bytes']) AS f
+  FROM syslog_lines WHERE type = 'nginx'
+), t AS (SELECT f, try_strptime(f.time, '%d/%b/%Y:%H:%M:%S %z') AS t FROM m WHERE f.client <> '')
+SELECT time_bucket(INTERVAL 1 HOUR, t) AS hour, count(*) AS requests, count(*) FILTER (WHERE CAST(f.status AS INT) >= 400) AS errors,
+       count(DISTINCT f.client) AS clients, CAST(sum(coalesce(TRY_CAST(f.bytes AS BIGINT), 0)) AS BIGINT) AS bytes
+FROM t WHERE t IS NOT NULL GROUP BY 1
+"""
+
+
 _SYSLOG_SQL = r"""
 WITH p AS (
   SELECT *, type = 'syslog' AND regexp_full_match(message,

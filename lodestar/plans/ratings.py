@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators.ordering import with_position
-from lodestar.operators.recommend import item_similarity, latest_ratings, recommend
+from lodestar.operators.recommend import dated_ratings, item_similarity, latest_ratings, predict_last_ratings, recommend
 from lodestar.session import run_dir
 from lodestar.sources.catalog import create_table, load_into
 from lodestar.sources.files import read_csv, write_csv, write_text
@@ -56,6 +56,18 @@ def item_recommend_query(spark: SparkSession, folder: str) -> DataFrame:
     return recommend(reduced, item_similarity(reduced), 10)
 
 
+def recommender_holdout_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Item-based predictions of each user's latest rating; the errors are saved next to them."""
+    out = run_dir(spark, "recommender_holdout")
+    predict_last_ratings(dated_ratings(_ratings(spark, folder))).write.parquet(f"{out}/predictions")
+    predictions = spark.read.parquet(f"{out}/predictions")
+    miss = F.col("prediction") - F.col("rating")
+    predictions.agg(F.avg(F.abs(miss)).alias("mean_absolute_error"), F.sqrt(F.avg(miss * miss)).alias("root_mean_squared_error"),
+                    F.count("prediction").alias("predicted"), F.count_if(F.col("prediction").isNull()).alias("not_predicted")) \
+        .write.json(f"{out}/errors")
+    return predictions
+
+
 def ratings_table_load_query(spark: SparkSession, folder: str) -> DataFrame:
     """Write ratings as delimited files, then load them into a catalog table.
 
@@ -105,3 +117,21 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM (
 """
 
 RATINGS_TABLE_LOAD_SQL = "SELECT user_id, item_id, rating, rated_at FROM ratings"
+
+RECOMMENDER_HOLDOUT_SQL = """
+WITH d AS (
+  SELECT user_id, item_id, CAST(arg_max(rating, (rated_at, rating)) AS BIGINT) AS rating, max(rated_at) AS rated_at
+  FROM ratings WHERE rating IS NOT NULL GROUP BY ALL
+), o AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC, item_id DESC) AS nth,
+                count(*) OVER (PARTITION BY user_id) AS n FROM d),
+h AS (SELECT * FROM o WHERE nth = 1 AND n > 1),
+r AS (SELECT * FROM o WHERE nth > 1 OR n = 1),
+l AS (SELECT item_id, sum(rating * rating) AS n2 FROM r GROUP BY item_id),
+p AS (SELECT x.item_id AS i, y.item_id AS j, sum(x.rating * y.rating) AS dot
+      FROM r x JOIN r y ON x.user_id = y.user_id AND x.item_id <> y.item_id GROUP BY ALL),
+s AS (SELECT i, j, 1.0 / (1.0 + sqrt(greatest(a.n2 + b.n2 - 2 * dot, 0))) AS similarity
+      FROM p JOIN l a ON a.item_id = i JOIN l b ON b.item_id = j)
+SELECT h.user_id, h.item_id, CAST(any_value(h.rating) AS INTEGER) AS rating,
+       sum(s.similarity * r.rating) / sum(s.similarity) AS prediction
+FROM h JOIN r ON r.user_id = h.user_id LEFT JOIN s ON s.i = h.item_id AND s.j = r.item_id GROUP BY h.user_id, h.item_id
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.functions.json_fields import fields_schema, json_fields
 from lodestar.functions.text import (contains_any, first_field, int32_or_null, int_bucket,
                                      split_dropping_trailing, utf8_text)
 from lodestar.operators.ordering import with_position
@@ -188,6 +189,26 @@ def store_owners_by_age_query(spark: SparkSession, folder: str) -> DataFrame:
     return store_owners_by_age(_store(spark, folder))
 
 
+def store_json_schema(lines: DataFrame, view: str = "store_messages") -> DataFrame:
+    """Field paths of the messages with their type and how many messages fill them.
+
+    The messages are also offered as a temporary view, parsed by the schema found (column ``message``).
+    """
+    # The schema has one entry per field, so it is small enough for the driver, which needs it to plan the view.
+    fields = json_fields(lines)
+    rows = fields.collect()
+    schema = fields_schema([(tuple(r["steps"]), r["type"]) for r in rows])
+    lines.select("partition", "offset", F.from_json("text", schema).alias("message")).createOrReplaceTempView(view)
+    listed = lines.sparkSession.createDataFrame(rows, fields.schema)
+    path = F.replace(F.array_join("steps", "."), F.lit(".[]"), F.lit("[]"))
+    return listed.select(path.alias("path"), "type", "messages")
+
+
+def store_json_schema_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields the store messages hold, of what type and how often, without a given schema."""
+    return store_json_schema(topic_text(read_table(spark, folder, "topic_messages"), "store"))
+
+
 _METRICS_SQL = r"""
 WITH m AS (
   SELECT partition, "offset", ts, decode(value) AS text FROM topic_messages WHERE topic = 'metrics'

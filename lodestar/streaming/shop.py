@@ -3,9 +3,9 @@
 Re-ingested copies (same ``log_file`` and ``line_no``) are dropped with
 ``dropDuplicatesWithinWatermark``, whose state expires with the watermark, so the
 de-duplication state stays bounded however long the stream runs.  Windowed
-aggregates carry a watermark of four days on the line's own time field;
-each micro-batch writes the windows it updated, replay-safe by batch id,
-and a window's final value is its latest update.
+aggregates carry a watermark of four days on the line's own time field.
+Revenue windows are appended once finished.  Views per ip are written as they change,
+replay-safe by batch id, and a window's final value is its latest update.
 """
 
 from __future__ import annotations
@@ -86,14 +86,24 @@ def window_revenue_stream(log: DataFrame, size: str = "1 hour", slide: str = "30
                     "product_id", "revenue", "items"))
 
 
+def close_windows(log: DataFrame, destination: str) -> None:
+    """End a finite replay: add an order line without items, dated far ahead, so that every window finishes.
+
+    Whatever arrives after it is late, so it must be the last line of the stream.
+    """
+    last = {"log_file": F.lit("end"), "line_no": F.lit(0), "line": F.lit("act=order;time=9999-01-01T00:00:00")}
+    one = log.sparkSession.range(0, 1, 1, 1)
+    one.select(*[last.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in log.schema]).write.mode("append").parquet(destination)
+
+
 def stream_window_reduce_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue per product over one-hour windows sliding by 30 minutes."""
+    """Revenue per product over one-hour windows sliding by 30 minutes, appended to a table once finished."""
     out = run_dir(spark, "stream_window_reduce")
-    windows = window_revenue_stream(_staged_log(spark, folder, out))
-    run_available(windows.writeStream.outputMode("update").foreachBatch(overwrite_batch(f"{out}/updates"))
+    lines = _staged_log(spark, folder, out)
+    close_windows(read_table(spark, folder, "shop_log"), f"{out}/input")
+    run_available(window_revenue_stream(lines).writeStream.outputMode("append").foreachBatch(overwrite_batch(f"{out}/windows"))
                   .option("checkpointLocation", f"{out}/checkpoint"))
-    return latest_per_key(read_batches(spark, f"{out}/updates"), ["window_start", "product_id"]).select(
-        "window_start", "window_end", "product_id", "revenue", "items")
+    return read_batches(spark, f"{out}/windows").drop("batch_id")
 
 
 def window_views_stream(log: DataFrame, size: str = "1 hour") -> DataFrame:

@@ -51,9 +51,11 @@ def state_partitions(spark: SparkSession) -> int:
     return min(shuffle, context.defaultParallelism) if context.master.startswith("local[") else shuffle
 
 
-def run_available(writer, partitions: int | None = None) -> list[dict]:
+def run_available(writer, partitions: int | None = None, stop_after: int | None = None) -> list[dict]:
     """Start a stream writer with the available-now trigger, wait for it, return progress reports.
 
+    With ``stop_after`` the running query is stopped once it has reported that many batches,
+    whatever it is doing then and however much input is left.
     Stateful operators get ``partitions`` state partitions (by default ``state_partitions``).
     The query copies the session settings when it starts and its checkpoint keeps the
     count for every restart, so the session setting is changed only around ``start()``.
@@ -65,7 +67,12 @@ def run_available(writer, partitions: int | None = None) -> list[dict]:
         query = writer.trigger(availableNow=True).start()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
-    query.awaitTermination()
+    if stop_after is None:
+        query.awaitTermination()
+    else:
+        while not query.awaitTermination(0.05) and len(query.recentProgress) < stop_after:
+            pass
+        query.stop()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return [p for p in query.recentProgress]
