@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.operators.ordering import placed_checkpoint
 from lodestar.session import ensure_checkpoint_dir
 
 PART_EDGES = 100_000  # edges of one vertex that stay together
@@ -40,12 +41,16 @@ def vertices_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
 
 
+def _weighted_edges(edges: DataFrame) -> DataFrame:
+    """:func:`edge_weights` with the number of distinct edges that leave ``src`` (``fan``)."""
+    grouped = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
+    outdeg = grouped.groupBy("src").agg(F.sum("copies").alias("outdeg"), F.count(F.lit(1)).alias("fan"))
+    return grouped.join(outdeg, "src").select("src", "dst", "copies", (F.lit(1.0) / F.col("outdeg")).alias("weight"), "fan")
+
+
 def edge_weights(edges: DataFrame) -> DataFrame:
     """One row per distinct (src, dst): copies and weight = 1 / out-degree(src), repeats counted."""
-    grouped = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
-    outdeg = grouped.groupBy("src").agg(F.sum("copies").alias("outdeg"))
-    return (grouped.join(outdeg, "src")
-            .select("src", "dst", "copies", (F.lit(1.0) / F.col("outdeg")).alias("weight")))
+    return _weighted_edges(edges).drop("fan")
 
 
 def pagerank(edges: DataFrame, reset: float, start: float, iterations: int = 10,
@@ -55,13 +60,12 @@ def pagerank(edges: DataFrame, reset: float, start: float, iterations: int = 10,
     Dead ends lose their rank.  Returns ``(id, rank)`` for every endpoint.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    weighted = edge_weights(edges).select("src", "dst", (F.col("copies") * F.col("weight")).alias("w"))
-    parts = weighted.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / part_edges).alias("parts"))
-    placed = (weighted.join(parts, "src").withColumn("part", F.pmod(F.xxhash64("dst"), "parts"))
-              .select("src", "part", "dst", "w").repartition(n, "src", "part").checkpoint(eager=True))
-    vertices = (vertices_of(placed).join(parts.withColumnRenamed("src", "id"), "id", "left")
-                .repartition(n, "id").checkpoint(eager=True))
+    weighted = _weighted_edges(edges).withColumn("parts", F.ceil(F.col("fan") / part_edges)).select(
+        "src", F.pmod(F.xxhash64("dst"), "parts").alias("part"), "dst", (F.col("copies") * F.col("weight")).alias("w"), "parts")
+    weighted = weighted.checkpoint(eager=True)
+    placed = placed_checkpoint(weighted.drop("parts"), "src", "part")
+    ends = F.inline(F.array(F.struct(F.col("src").alias("id"), "parts"), F.struct(F.col("dst").alias("id"), F.lit(None).alias("parts"))))
+    vertices = placed_checkpoint(weighted.select(ends).groupBy("id").agg(F.max("parts").alias("parts")), "id")
     ranks = vertices.withColumn("rank", F.lit(float(start)))
     for i in range(iterations):
         sources = ranks.where("parts is not null").select(

@@ -47,6 +47,22 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
             .drop("_part", "_off", "_mid"))
 
 
+def placed_checkpoint(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` and checkpoint, so that later joins on them leave these rows where they are.
+
+    Adaptive plans don't tell a checkpoint how their rows are partitioned, so this one step runs without.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    placed = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return placed.checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def top_k_ranked(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` numbered 1..k (planned as TakeOrderedAndProject)."""
     top = df.orderBy(*order).limit(k)

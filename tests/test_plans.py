@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from lodestar.operators import graph
 from lodestar.plans import employees, ratings, shop
 from lodestar.tables import read_table
 
@@ -39,3 +40,16 @@ def test_top_products_plan(spark, small):
 def test_rating_report_has_no_python(spark, small):
     plan = plan_text(ratings.rating_report(read_table(spark, small, "ratings")))
     assert "EvalPython" not in plan
+
+
+def test_pagerank_rounds_do_not_move_edges(spark, small):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(graph.pagerank(read_table(spark, small, "follows"), 0.15, 1.0, 1))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    lines = plan.splitlines()
+    edges = next(i for i, line in enumerate(lines) if "Scan ExistingRDD" in line and "w#" in line)
+    join = max(i for i in range(edges) if "Join" in lines[i])
+    assert not any("Exchange" in line for line in lines[join:edges])
