@@ -92,6 +92,21 @@ def test_neighbours_reach_recall_with_exact_scores(spark):
     assert hits >= 0.9 * 10 * 15
 
 
+@pytest.mark.parametrize("longest", [1e3, 1e20, 1e200])
+def test_one_long_vector_leaves_the_other_neighbours(spark, longest):
+    values = np.random.default_rng(2).standard_normal((2_000, 16))
+    values /= np.linalg.norm(values, axis=1)[:, None]
+    values[7] *= longest
+    values[9] /= longest
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+    got = defaultdict(set)
+    for r in ann.nearest(df, lambda key: key % 20 == 9, 10, probe=1.0).collect():
+        got[r["query_id"]].add(r["vec_id"])
+    wanted = {q: set([i for i in np.argsort(-(values @ values[q])) if i != q][:10]) for q in range(9, 2_000, 20)}
+    assert sum(len(got[q] & wanted[q]) for q in wanted) >= 0.95 * 10 * len(wanted)
+    assert all((7 in got[q]) == (7 in wanted[q]) for q in wanted)
+
+
 def shingles(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
