@@ -411,7 +411,8 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, like: Likeness, words: int) -> DataFrame:
     """The pairs of set names whose sets, built again from one text each, are linked."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct().join(sets.select("name", "key"), "name").select("key")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct().join(sets.select("name", "key"), "name").select(
+        F.col("key").alias("wanted"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_chunks(batches, "value"):
@@ -422,7 +423,7 @@ def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, like: Likeness, w
                 names=["name", "shingles"])
 
     folder = run_dir(docs.sparkSession, "jaccard-sets")
-    docs.join(wanted, "key", "left_semi").select("value").mapInArrow(build, "name long, shingles binary").dropDuplicates(
+    docs.join(wanted, F.col("key").eqNullSafe(F.col("wanted")), "left_semi").select("value").mapInArrow(build, "name long, shingles binary").dropDuplicates(
         ["name"]).write.parquet(folder)
     built = docs.sparkSession.read.parquet(folder)
     a, b = (built.select(F.col("name").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")

@@ -135,6 +135,15 @@ def test_jaccard_groups_equal_brute_force(spark):
     assert got == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_jaccard_links_texts_without_a_key(spark):
+    """Two texts that only a third one, whose key is null, holds together."""
+    words = [f"w{i}" for i in range(60)]
+    change = lambda at: " ".join("other" if i == at else w for i, w in enumerate(words))
+    df = spark.createDataFrame([(1, change(20)), (None, change(None)), (2, change(40))], "doc_id long, text string")
+    rows = jaccard.similar_groups(df).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"]) for r in rows) == [(0, 1), (1, 1), (2, 1)]
+
+
 def test_toxicity_ignores_which_group_is_mentioned(spark):
     """Made-up labelled sentences in which one group happens to occur in toxic texts only."""
     random.seed(2)
