@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.llm.vectors import blocks_for, matrix, usable_vectors, vector_facts
+from lodestar.llm.vectors import VectorFacts, blocks_for, matrix, search_each_length, usable_vectors
 from lodestar.tables import read_table
 
 ROWS_PER_BLOCK = 16_384
@@ -90,16 +90,20 @@ def nearest(df: DataFrame, is_query: Callable[[Column], Column], k: int, key: st
     finds its own key, and equal scores go to the smaller key. ``probe`` is the share of lists that a
     query looks through: clustered vectors need a few hundredths, vectors without clusters more than
     half for a recall of 0.9. The centres are fitted on at most ``fit_rows`` rows; every row is
-    indexed. Vectors that are null, empty, zero, or hold a null or non-finite component take no part,
-    nor do those of another length than the most common one. Returns ``query_id, rank, vec_id, score``.
+    indexed. Vectors that are null, empty, zero, or hold a null or non-finite component take no part.
+    Each length of vectors is searched among its own kind. Returns ``query_id, rank, vec_id, score``.
     """
-    spark = df.sparkSession
     vectors = usable_vectors(df, key, vector).where(F.exists("vector", lambda x: x != 0))
-    facts = vector_facts(vectors)
-    if facts is None:
-        return spark.createDataFrame([], RESULT)
+    return search_each_length(
+        vectors, lambda part, facts: _nearest_of_length(part, facts, is_query, k, probe, fit_rows, column_block, doubt), RESULT)
+
+
+def _nearest_of_length(vectors: DataFrame, facts: VectorFacts, is_query: Callable[[Column], Column], k: int, probe: float,
+                       fit_rows: int, column_block: int, doubt: float) -> DataFrame:
+    """``nearest`` among usable vectors of one length."""
+    spark = vectors.sparkSession
     dimensions = facts.dimensions
-    vectors = with_band(vectors.where(F.size("vector") == dimensions))
+    vectors = with_band(vectors)
     # One row for each power of two among the norms.
     found_bands = vectors.groupBy("band").agg(F.count("*").alias("n"), F.max("norm").alias("radius")).orderBy("band").collect()
     bands, radii = np.array([b["band"] for b in found_bands]), np.array([b["radius"] for b in found_bands])

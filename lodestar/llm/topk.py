@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.llm.vectors import blocks_for, matrix, usable_vectors, vector_facts
+from lodestar.llm.vectors import VectorFacts, blocks_for, matrix, search_each_length, usable_vectors
 from lodestar.session import ensure_checkpoint_dir
 from lodestar.tables import read_table
 
@@ -47,16 +47,18 @@ def exact_top_k(df: DataFrame, is_query: Callable[[Column], Column], k: int, key
     Components become ``floor(scale * x)``. Queries are the rows for whose key
     ``is_query`` holds; a query never finds its own key. Equal scores go to the smaller
     key. Fewer than ``k`` other rows give fewer results. Vectors that are null, empty, or hold a
-    null or non-finite component take no part, nor do those of another length than the most
-    common one. Returns ``query_id, rank, vec_id, score``.
+    null or non-finite component take no part. Each length of vectors is searched among its own
+    kind. Returns ``query_id, rank, vec_id, score``.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    vectors = usable_vectors(df, key, vector)
-    facts = vector_facts(vectors)
-    if facts is None:
-        return spark.createDataFrame([], RESULT)
-    vectors = vectors.where(F.size("vector") == facts.dimensions).select(
+    ensure_checkpoint_dir(df.sparkSession)
+    return search_each_length(
+        usable_vectors(df, key, vector), lambda part, facts: _top_k_of_length(part, facts, is_query, k, scale), RESULT)
+
+
+def _top_k_of_length(vectors: DataFrame, facts: VectorFacts, is_query: Callable[[Column], Column], k: int, scale: int) -> DataFrame:
+    """``exact_top_k`` among usable vectors of one length."""
+    spark = vectors.sparkSession
+    vectors = vectors.select(
         "key", F.transform("vector", lambda x: F.floor(x * scale).cast("double")).alias("vector"))
     queries = vectors.where(is_query(F.col("key"))).select(F.col("key").alias("key"), F.col("vector").alias("vector"))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))

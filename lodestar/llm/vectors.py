@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +27,18 @@ def usable_vectors(df: DataFrame, key: str, vector: str) -> DataFrame:
         F.col("key").isNotNull() & (F.size("vector") > 0) & finite)
 
 
-def vector_facts(vectors: DataFrame) -> VectorFacts | None:
-    """The most common length, and count and largest squared norm at that length; None without rows."""
+def vector_facts(vectors: DataFrame) -> list[VectorFacts]:
+    """Count and largest squared norm of the vectors of each length, the most common length first."""
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    row = (vectors.groupBy(F.size("vector").alias("d")).agg(F.count("*").alias("n"), F.max(square).alias("s"))
-           .orderBy(F.desc("n"), "d").limit(1).collect())
-    return VectorFacts(row[0]["d"], row[0]["n"], row[0]["s"]) if row else None
+    rows = (vectors.groupBy(F.size("vector").alias("d")).agg(F.count("*").alias("n"), F.max(square).alias("s"))
+            .orderBy(F.desc("n"), "d").collect())
+    return [VectorFacts(row["d"], row["n"], row["s"]) for row in rows]
+
+
+def search_each_length(vectors: DataFrame, search: Callable[[DataFrame, VectorFacts], DataFrame], result: str) -> DataFrame:
+    """The results of one search for each length of vectors; a single vector of its length has no neighbours."""
+    found = [search(vectors.where(F.size("vector") == facts.dimensions), facts) for facts in vector_facts(vectors) if facts.rows > 1]
+    return reduce(DataFrame.unionByName, found) if found else vectors.sparkSession.createDataFrame([], result)
 
 
 def matrix(column: pa.ChunkedArray, dimensions: int) -> np.ndarray:

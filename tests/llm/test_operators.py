@@ -107,6 +107,16 @@ def test_one_long_vector_leaves_the_other_neighbours(spark, longest):
     assert all((7 in got[q]) == (7 in wanted[q]) for q in wanted)
 
 
+def test_vectors_of_each_length_find_their_own_kind(spark):
+    values = np.random.default_rng(3).standard_normal((50, 6)).round(2)
+    rows = [(i, v[: 4 if i % 5 == 0 else 6].tolist()) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for found in (topk.exact_top_k(df, lambda key: key < 6, 3), ann.nearest(df, lambda key: key < 6, 3, probe=1.0)):
+        pairs = [(r["query_id"], r["vec_id"]) for r in found.collect()]
+        assert sorted(q for q, _ in pairs) == sorted([*range(6)] * 3)
+        assert all((q % 5 == 0) == (v % 5 == 0) for q, v in pairs)
+
+
 def shingles(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
