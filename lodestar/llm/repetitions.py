@@ -14,6 +14,7 @@ boundary it crosses.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -84,10 +85,24 @@ def z_function(words: list[int]) -> list[int]:
     return z
 
 
+@cache
+def parts_of(period: int) -> tuple[int, ...]:
+    """The period divided by each of its prime factors."""
+    found, rest, factor = [], period, 2
+    while factor * factor <= rest:
+        if rest % factor == 0:
+            found.append(period // factor)
+            while rest % factor == 0:
+                rest //= factor
+        factor += 1
+    return (*found, period // rest) if rest > 1 else tuple(found)
+
+
 def repeats_at(words: list[int], boundary: int, periods: range, reach: int) -> Iterator[tuple[int, int, int]]:
     """``period, begin, end``: the words from begin to end that come back a period later, the one at the boundary among them.
 
-    They are followed ``reach`` words to either side, and left out if they end before that and are too few for a run.
+    They are followed ``reach`` words to either side, and left out if they end before that and are too few for a run. So are
+    periods that consist of shorter ones: whatever repeats them has the shorter period, which finds it too.
     """
     ahead = z_function(words[boundary:])
     before = words[:boundary][::-1]
@@ -96,7 +111,7 @@ def repeats_at(words: list[int], boundary: int, periods: range, reach: int) -> I
         if boundary + period >= len(words):
             break
         right = min(reach, ahead[period])
-        if right:
+        if right and not any(ahead[part] >= period - part for part in parts_of(period)):
             left = min(reach, back[len(before) + 1 + len(words) - boundary - period])
             if right == reach or left == reach or left + right >= max(SHORTEST_RUN, 2 * period) - period:
                 yield period, boundary - left, boundary + right
@@ -146,7 +161,7 @@ def _solve(tiles: DataFrame) -> DataFrame:
 
 
 def _stitch(pieces: DataFrame) -> DataFrame:
-    """``row, runs``: whole runs from pieces that overlap or touch, each under its smallest period."""
+    """``row, runs``: whole runs from pieces that overlap or touch."""
     in_order = Window.partitionBy("row", "period").orderBy("begin", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     stretch = F.sum(F.when(F.col("begin") <= F.col("reached"), 0).otherwise(1)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
@@ -154,9 +169,7 @@ def _stitch(pieces: DataFrame) -> DataFrame:
              .agg(F.min("begin").alias("start"), F.max("end").alias("end"))
              .withColumn("length", F.col("end") - F.col("start") + F.col("period"))
              .where(F.col("length") >= F.greatest(F.lit(SHORTEST_RUN), 2 * F.col("period"))))
-    # A stretch with period p also has the periods 2p, 3p and so on, over exactly the same words.
-    smallest = whole.groupBy("row", "start", "length").agg(F.min("period").alias("period"))
-    return smallest.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
+    return whole.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
 
 
 def _collapse(docs: DataFrame, kind: str) -> DataFrame:
