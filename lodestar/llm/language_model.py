@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from lodestar.llm.arrays import mix64, starts_of, text_chunks
 from lodestar.llm.words import find_words
 from lodestar.tables import read_table
 
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 LOOKUPS_PER_TASK = 8_000_000
 LANE = 1_024
 _END = np.uint64(0x9D39247E33776D41)
@@ -68,12 +69,12 @@ def ngram_keys(tokens: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarra
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Eight planes of bytes, so that the high bytes of small numbers compress to almost nothing."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Compressed planes of bytes: the high bytes of small numbers take almost no room."""
+    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpacked(planes: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(planes), dtype=np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 @dataclass
