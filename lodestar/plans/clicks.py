@@ -12,6 +12,7 @@ values are shuffle-joined.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -139,7 +140,7 @@ def click_prediction_query(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "click_prediction")
     imps = distinct_impressions(read_table(spark, folder, "ad_impressions"))
     model, dictionary, _, test = train_click_model(imps)
-    score(model, test, dictionary).select("id", "click", "prediction").write.parquet(f"{out}/predictions")
+    score(model, test, dictionary).select("id", "click", "prediction", "probability").write.parquet(f"{out}/predictions")
     result = spark.read.parquet(f"{out}/predictions")
     error = result.agg(F.avg((F.col("prediction") != F.col("click")).cast("double"))).first()[0]
     spark.createDataFrame([(json.dumps({"test_error": error}),)], "value string").coalesce(1) \
@@ -147,6 +148,25 @@ def click_prediction_query(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+def click_rate_subtotals(imps: DataFrame, by: Sequence[str] = ("site_category", "app_category", "device_type")) -> DataFrame:
+    """Impressions, clicks and click rate for every choice of the columns ``by``, from all of them down to none.
+
+    ``level`` names the chosen columns; the others are null. Copies of an impression count once. Impressions are
+    summed for all columns together first, so only these sums are multiplied by the number of choices.
+    """
+    sums = imps.select("id", "click", *by).dropDuplicates(["id"]).groupBy(*by).agg(
+        F.count("*").alias("impressions"), F.count_if(F.col("click") == 1).alias("clicks"))
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by])
+    total = sums.cube(*by).agg(level.alias("level"), F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
+    # Even an empty table has a grand total, of nothing; it is left out.
+    return total.where("impressions > 0").select("level", *by, "impressions", "clicks", (F.col("clicks") / F.col("impressions")).alias("click_rate"))
+
+
+def click_rate_subtotals_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The click rate by site category, app category and device type, with all subtotals."""
+    return click_rate_subtotals(read_table(spark, folder, "ad_impressions"))
+
+
 def save_click_model(model: GBTClassificationModel, dictionary: DataFrame, path: str) -> None:
     """Save the trees, their text description and the code dictionary under one folder."""
     model.write().save(f"{path}/model")
@@ -185,3 +205,11 @@ CLICK_FEATURE_VECTORS_SQL = "WITH d AS (" + CATEGORY_DICTIONARY_SQL + \
     ", ".join(f"(SELECT CAST(code AS DOUBLE) FROM d WHERE d.position = {FIRST_POSITION + k} "
               f"AND d.value IS NOT DISTINCT FROM CAST(i.{c} AS VARCHAR))" for k, c in enumerate(CATEGORICAL)) + \
     ", " + ", ".join(f"CAST(greatest(i.{c}, 0) AS DOUBLE)" for c in NUMERIC) + "] AS features FROM i"
+
+CLICK_RATE_SUBTOTALS_SQL = """
+SELECT concat_ws(',', CASE WHEN grouping(site_category) = 0 THEN 'site_category' END,
+                 CASE WHEN grouping(app_category) = 0 THEN 'app_category' END, CASE WHEN grouping(device_type) = 0 THEN 'device_type' END) AS level,
+       site_category, app_category, device_type, count(*) AS impressions, count(*) FILTER (WHERE click = 1) AS clicks,
+       count(*) FILTER (WHERE click = 1) / count(*) AS click_rate
+FROM (SELECT DISTINCT ON (id) * FROM ad_impressions) GROUP BY CUBE (site_category, app_category, device_type)
+"""

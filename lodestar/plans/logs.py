@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.functions.logs import contains_term, hour_start, parse_access_lines, parse_syslog, with_priority
+from lodestar.session import run_dir
 from lodestar.tables import read_table
 
 SEARCH_TERM = "session"
+#: Sizes of the traffic sketches: 2 ** 14 registers for clients, and the k of the quantile sketch.
+CLIENT_SKETCH, BYTES_SKETCH = 14, 400
 
 
 def search_summary(parsed: DataFrame, term: str, by=("syslog_hostname", "syslog_program")) -> DataFrame:
@@ -41,6 +44,39 @@ def web_traffic_report_query(spark: SparkSession, folder: str) -> DataFrame:
     return web_traffic_report(read_table(spark, folder, "syslog_lines").where(F.col("type") == "nginx").select("message"))
 
 
+def traffic_summaries(lines: DataFrame) -> DataFrame:
+    """One small row per hour of access lines: requests, a sketch of the clients and one of the bytes sent.
+
+    Summaries of any hours can be merged, which answers questions about spans without the lines.
+    """
+    return parse_access_lines(lines).groupBy(hour_start("time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"), F.hll_sketch_agg("client", F.lit(CLIENT_SKETCH)).alias("clients"),
+        F.kll_sketch_agg_bigint("bytes", BYTES_SKETCH).alias("bytes"))
+
+
+def traffic_of_spans(summaries: DataFrame, hours: int = 24) -> DataFrame:
+    """For each summarised hour, the traffic of the ``hours`` that end with it, from the summaries alone.
+
+    Clients are within about 2%, and a percentile's rank is within one hundredth.
+    """
+    later = F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("later")
+    spread = summaries.select("hour", "requests", "clients", "bytes", later)
+    span = spread.groupBy(F.timestamp_seconds(F.unix_seconds("hour") + 3600 * F.col("later")).alias("hour")).agg(
+        F.min("later").alias("own"), F.sum("requests").alias("requests"), F.hll_union_agg("clients").alias("clients"),
+        F.kll_merge_agg_bigint("bytes", BYTES_SKETCH).alias("bytes"))
+    percentile = lambda share: F.kll_sketch_get_quantile_bigint("bytes", F.lit(share))
+    return span.where("own = 0").select("hour", "requests", F.hll_sketch_estimate("clients").alias("clients"),
+                                        percentile(0.5).alias("bytes_p50"), percentile(0.95).alias("bytes_p95"))
+
+
+def web_traffic_spans_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one traffic summary per hour to a table, and answer every span of 24 hours from it."""
+    out = run_dir(spark, "web_traffic")
+    lines = read_table(spark, folder, "syslog_lines").where(F.col("type") == "nginx").select("message")
+    traffic_summaries(lines).write.parquet(f"{out}/hours")
+    return traffic_of_spans(spark.read.parquet(f"{out}/hours"))
+
+
 WEB_TRAFFIC_REPORT_SQL = r"""
 WITH m AS (
   SELECT regexp_extract(message, '^(\S+) \S+ \S+ \[(\d\d/[A-Z][a-z]{2}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4})\] "[^"]*" (\d{3}) (\d+|-)$',

@@ -14,11 +14,14 @@ before the shuffle), and the top-k runs as ``TakeOrderedAndProject``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions.fields import field_value, has_field
+from lodestar.functions.fields import event_time, field_value, has_field
+from lodestar.functions.logs import utc_day
 from lodestar.functions.text import is_int32, split_dropping_trailing
 from lodestar.operators.ordering import top_k_ranked, top_k_per_group
 from lodestar.session import ensure_checkpoint_dir, run_dir
@@ -55,8 +58,8 @@ def parse_orders(orders: DataFrame) -> DataFrame:
     return orders.withColumn("uid", field_value("line", "uid")).withColumn("reason", reason)
 
 
-def explode_items(lines: DataFrame) -> DataFrame:
-    """One row per (product, quantity, price) triple of each valid order line."""
+def explode_items(lines: DataFrame, keep: Sequence[str] = ("log_file", "line_no", "uid")) -> DataFrame:
+    """One row per (product, quantity, price) triple of each valid order line, with the line's columns ``keep``."""
     n_items = (F.size("tokens") / 3).cast("int")
     triples = F.transform(
         F.sequence(F.lit(1), n_items),
@@ -68,7 +71,7 @@ def explode_items(lines: DataFrame) -> DataFrame:
         ),
     )
     return (lines.where(F.col("reason").isNull())
-            .select("log_file", "line_no", "uid", F.inline(triples))
+            .select(*keep, F.inline(triples))
             .withColumn("amount", F.col("quantity") * F.col("price")))
 
 
@@ -109,6 +112,24 @@ def order_items_query(spark: SparkSession, folder: str) -> DataFrame:
     return order_items(read_table(spark, folder, "shop_log").select("log_file", "line_no", "line"))
 
 
+def product_revenue_week(log: DataFrame, days: int = 7) -> DataFrame:
+    """Revenue of each product and day, of the ``days`` up to that day, and of as many days before those.
+
+    Amounts are summed by product and day first, so even the busiest product has only one row a day to look back over.
+    """
+    lines = order_lines(log).withColumn("day", utc_day(event_time("line"))).where("day is not null")
+    daily = explode_items(lines, ["day"]).groupBy("product_id", "day").agg(F.sum("amount").alias("revenue"))
+    by_day = Window.partitionBy("product_id").orderBy(F.unix_date("day"))
+    back = lambda first, last: F.coalesce(F.sum("revenue").over(by_day.rangeBetween(-first, -last)), F.lit(0))
+    return daily.select("product_id", "day", "revenue", back(days - 1, 0).alias(f"revenue_{days}d"),
+                        back(2 * days - 1, days).alias(f"previous_{days}d"))
+
+
+def product_revenue_week_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's revenue day by day, next to that of the last seven days and the seven before."""
+    return product_revenue_week(read_table(spark, folder, "shop_log"))
+
+
 def order_log_quarantine(log: DataFrame) -> DataFrame:
     """Order lines whose item list does not parse, with the first failing reason."""
     return order_lines(log).where(F.col("reason").isNotNull()).select("log_file", "line_no", "line", "reason")
@@ -206,3 +227,18 @@ SELECT log_file, line_no, item_no, uid, product_id, quantity, price, quantity *
 ORDER_LOG_QUARANTINE_SQL = _ORDER_LINES_SQL + """
 SELECT log_file, line_no, line, reason FROM v WHERE reason IS NOT NULL
 """
+
+#: The time of a line as UTC; null unless it has the exact form.
+LINE_TIME_SQL = r"""CASE WHEN regexp_full_match(regexp_extract(line, '(^|;)time=([^;]*)', 2), '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d')
+  THEN try_strptime(regexp_extract(line, '(^|;)time=([^;]*)', 2), '%Y-%m-%dT%H:%M:%S')::TIMESTAMPTZ END"""
+
+PRODUCT_REVENUE_WEEK_SQL = _ORDER_LINES_SQL + f"""
+, d AS (
+  SELECT product_id, CAST({LINE_TIME_SQL} AT TIME ZONE 'UTC' AS DATE) AS day, CAST(sum(quantity * price) AS BIGINT) AS revenue
+  FROM items GROUP BY ALL
+)
+SELECT a.product_id, a.day, a.revenue, CAST(sum(b.revenue) FILTER (WHERE b.day > a.day - 7) AS BIGINT) AS revenue_7d,
+       CAST(coalesce(sum(b.revenue) FILTER (WHERE b.day <= a.day - 7), 0) AS BIGINT) AS previous_7d
+FROM d a JOIN d b ON a.product_id = b.product_id AND b.day BETWEEN a.day - 13 AND a.day
+WHERE a.day IS NOT NULL GROUP BY ALL
+"""

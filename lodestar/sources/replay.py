@@ -8,6 +8,8 @@ and a file stream with ``maxFilesPerTrigger`` sees the slices in order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +40,18 @@ def replay_as_files(df: DataFrame, order_col: str, destination: str, slices: int
     return bounds
 
 
-def read_replay(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A streaming frame over staged slice files, a few files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+def read_replay(spark: SparkSession, source: str, schema, files_per_batch: int | None = 1) -> DataFrame:
+    """A streaming frame over staged slice files, a few files per micro-batch, or all that have arrived (None)."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source)
+
+
+def replay(df: DataFrame, order_col: str, source: str, take_in: Callable[[], object], slices: int = 10) -> None:
+    """Write one slice after another to ``source``, and call ``take_in`` after each to process all that has arrived.
+
+    Each slice is one micro-batch, however many files it has, so rows arrive in order from batch to batch. Every
+    call continues from the stream's checkpoint.
+    """
+    for bounds in slice_bounds(df, order_col, slices):
+        write_slices(df, order_col, [bounds], source)
+        take_in()

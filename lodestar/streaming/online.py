@@ -14,6 +14,7 @@ weights each test file saw.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -23,33 +24,31 @@ from pyspark.sql.utils import AnalysisException
 from lodestar.operators.clustering import nearest
 from lodestar.plans.points import DIM, parse_points
 from lodestar.session import run_dir
-from lodestar.sources.replay import read_replay, replay_as_files
+from lodestar.sources.replay import read_replay, replay
 from lodestar.streaming.sinks import batch_folder, read_batches, run_available
 from lodestar.tables import read_table
 
-STEP_SIZE = 0.1
 MAX_STEPS = 50
 TOLERANCE = 0.001
 REPLAY_SLICES = 10
 
 
 def gradient_descent(w: np.ndarray, xtx: np.ndarray, xty: np.ndarray, n: int, steps: int = MAX_STEPS,
-                     step_size: float = STEP_SIZE, tol: float = TOLERANCE) -> tuple[np.ndarray, int]:
+                     step_size: float | None = None, tol: float = TOLERANCE) -> tuple[np.ndarray, int]:
     """Full-batch descent on mean squared loss with step ``step_size / sqrt(t)``, t from 1.
 
-    Stops once the change between two successive steps is below
-    ``tol * max(|w|, 1)``.  Returns the weights and the number of steps taken.
+    The step size is 1 over the mean squared length of the rows unless it is given, so it suits features of any scale.
+
+    Stops after a step that changes the weights by less than ``tol * max(|w|, 1)``. Returns the weights and the number of steps taken.
     """
-    if n == 0:
+    size = float(np.trace(xtx)) / n if n else 0.0
+    if size == 0.0:
         return w, 0
-    previous = None
-    t = 0
     for t in range(1, steps + 1):
-        grad = (xtx @ w - xty) / n
-        w = w - (step_size / math.sqrt(t)) * grad
-        if previous is not None and np.linalg.norm(previous - w) < tol * max(np.linalg.norm(w), 1.0):
+        change = (step_size or 1 / size) / math.sqrt(t) * (xtx @ w - xty) / n
+        w = w - change
+        if np.linalg.norm(change) < tol * max(np.linalg.norm(w), 1.0):
             break
-        previous = w
     return w, t
 
 
@@ -94,43 +93,52 @@ def regression_writer(out: str, dim: int = DIM):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         points = parse_points(batch).where("valid").cache()
-        stats = {r["file_name"]: r for r in file_statistics(points.where(F.col("stream") == "train"), dim).collect()}
+        stats = {(r["file_name"], r["arrived_at"]): r for r in file_statistics(points.where(F.col("stream") == "train"), dim).collect()}
         files = points.select("file_name", "arrived_at", "stream").distinct().collect()
         w = previous_weights(spark, store, batch_id, dim)
         history, seen = [], []
-        for seq, f in enumerate(sorted(files, key=lambda r: (r["arrived_at"], r["file_name"]))):
+        for seq, f in enumerate(sorted(files, key=lambda r: (r["arrived_at"], r["file_name"], r["stream"]))):
             if f["stream"] == "test":
-                seen.append((f["file_name"], *map(float, w)))
-            elif f["file_name"] in stats:
-                row = stats[f["file_name"]]
+                seen.append((f["file_name"], f["arrived_at"], *map(float, w)))
+            elif (f["file_name"], f["arrived_at"]) in stats:
+                row = stats[f["file_name"], f["arrived_at"]]
                 xtx, xty = _matrices(row, dim)
                 w, _ = gradient_descent(w, xtx, xty, int(row["n"]))
             history.append((seq, f["file_name"], *map(float, w)))
         spark.createDataFrame(history, _weights_schema(dim)).coalesce(1).write.mode("overwrite") \
             .parquet(batch_folder(store, batch_id))
-        seen_df = spark.createDataFrame(seen, "file_name string, " + ", ".join(f"v{i} double" for i in range(dim)))
+        seen_df = spark.createDataFrame(seen, "file_name string, arrived_at timestamp, " + ", ".join(f"v{i} double" for i in range(dim)))
         prediction = sum((F.col("features")[i] * F.col(f"v{i}") for i in range(dim)), F.lit(0.0))
-        scored = (points.where(F.col("stream") == "test").join(F.broadcast(seen_df), "file_name")
-                  .select("file_name", "line_no", "label", prediction.alias("prediction")))
-        mse = scored.groupBy("file_name").agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2)).alias("mse"))
-        scored.join(mse, "file_name").write.mode("overwrite").parquet(batch_folder(f"{out}/scores", batch_id))
+        batch_of = ["file_name", "arrived_at"]
+        scored = (points.where(F.col("stream") == "test").join(F.broadcast(seen_df), batch_of)
+                  .select(*batch_of, "line_no", "label", prediction.alias("prediction")))
+        mse = scored.groupBy(*batch_of).agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2)).alias("mse"))
+        scored.join(mse, batch_of).write.mode("overwrite").parquet(batch_folder(f"{out}/scores", batch_id))
         points.unpersist()
 
     return process
 
 
+def _stream_files(lines: DataFrame, out: str, process: Callable[[DataFrame, int], None]) -> None:
+    """Replay the lines as they arrived; those that arrived together, as a file's lines do, are in one batch."""
+    source = f"{out}/input"
+
+    def take_in() -> None:
+        stream = read_replay(lines.sparkSession, source, lines.schema, None)
+        run_available(stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/checkpoint"), more_to_come=True)
+
+    replay(lines, "arrived_at", source, take_in, REPLAY_SLICES)
+
+
 def stream_linear_regression(lines: DataFrame, out: str) -> DataFrame:
-    run_available(lines.writeStream.foreachBatch(regression_writer(out))
-                  .option("checkpointLocation", f"{out}/checkpoint"))
+    _stream_files(lines, out, regression_writer(out))
     return read_batches(lines.sparkSession, f"{out}/scores").select("file_name", "line_no", "label", "prediction", "mse")
 
 
 def stream_linear_regression_query(spark: SparkSession, folder: str) -> DataFrame:
     """Online linear regression over the point files; scores and MSE of test files."""
     out = run_dir(spark, "stream_linear_regression")
-    lines = read_table(spark, folder, "point_lines")
-    replay_as_files(lines, "arrived_at", f"{out}/input", REPLAY_SLICES)
-    return stream_linear_regression(read_replay(spark, f"{out}/input", lines.schema), out)
+    return stream_linear_regression(read_table(spark, folder, "point_lines"), out)
 
 
 # Online k-means: centres move towards each training file's points, weighted by how
@@ -199,11 +207,11 @@ def kmeans_writer(out: str, k: int = KMEANS_K, dim: int = DIM, seed: int = KMEAN
         files = points.select("file_name", "arrived_at", "stream").distinct().collect()
         centres, weights = previous(spark, batch_id)
         history, seen = [], []
-        for seq, f in enumerate(sorted(files, key=lambda r: (r["arrived_at"], r["file_name"]))):
+        for seq, f in enumerate(sorted(files, key=lambda r: (r["arrived_at"], r["file_name"], r["stream"]))):
             if f["stream"] == "test":
-                seen.append((f["file_name"], centres.tolist()))
+                seen.append((f["file_name"], f["arrived_at"], centres.tolist()))
             else:
-                mine = points.where(F.col("file_name") == f["file_name"])
+                mine = points.where((F.col("file_name") == f["file_name"]) & (F.col("arrived_at") == F.lit(f["arrived_at"])) & (F.col("stream") == f["stream"]))
                 stats = (mine.withColumn("c", nearest(F.col("features"), centres.tolist()))
                          .groupBy("c").agg(F.count(F.lit(1)).alias("m"),
                                            *[F.sum(F.col("features")[i]).alias(f"s{i}") for i in range(dim)]).collect())
@@ -214,8 +222,8 @@ def kmeans_writer(out: str, k: int = KMEANS_K, dim: int = DIM, seed: int = KMEAN
                 centres, weights = kmeans_step(centres, weights, sums, counts)
             history.append((seq, centres.tolist(), weights.tolist()))
         spark.createDataFrame(history, schema).coalesce(1).write.mode("overwrite").parquet(batch_folder(store, batch_id))
-        seen_df = spark.createDataFrame(seen, "file_name string, centres array<array<double>>")
-        labelled = (points.where(F.col("stream") == "test").join(F.broadcast(seen_df), "file_name")
+        seen_df = spark.createDataFrame(seen, "file_name string, arrived_at timestamp, centres array<array<double>>")
+        labelled = (points.where(F.col("stream") == "test").join(F.broadcast(seen_df), ["file_name", "arrived_at"])
                     .select("file_name", "line_no", _nearest_in(F.col("features"), F.col("centres")).cast("int").alias("cluster")))
         labelled.write.mode("overwrite").parquet(batch_folder(f"{out}/labels", batch_id))
         points.unpersist()
@@ -224,14 +232,11 @@ def kmeans_writer(out: str, k: int = KMEANS_K, dim: int = DIM, seed: int = KMEAN
 
 
 def stream_kmeans(lines: DataFrame, out: str, k: int = KMEANS_K) -> DataFrame:
-    run_available(lines.writeStream.foreachBatch(kmeans_writer(out, k))
-                  .option("checkpointLocation", f"{out}/checkpoint"))
+    _stream_files(lines, out, kmeans_writer(out, k))
     return read_batches(lines.sparkSession, f"{out}/labels").select("file_name", "line_no", "cluster")
 
 
 def stream_kmeans_query(spark: SparkSession, folder: str) -> DataFrame:
     """Online k-means over the training files of point_lines; every valid test line gets a cluster."""
     out = run_dir(spark, "stream_kmeans")
-    lines = read_table(spark, folder, "point_lines")
-    replay_as_files(lines, "arrived_at", f"{out}/input", REPLAY_SLICES)
-    return stream_kmeans(read_replay(spark, f"{out}/input", lines.schema), out, 5)
+    return stream_kmeans(read_table(spark, folder, "point_lines"), out, 5)

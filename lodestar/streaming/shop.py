@@ -10,25 +10,40 @@ replay-safe by batch id, and a window's final value is its latest update.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from lodestar.functions.fields import event_time, field_value, has_field
 from lodestar.plans.shop import _ORDER_LINES_SQL, parse_orders
 from lodestar.session import run_dir
-from lodestar.sources.replay import read_replay, replay_as_files
+from lodestar.sources.replay import read_replay, replay
 from lodestar.streaming.sinks import latest_per_key, overwrite_batch, read_batches, run_available
 from lodestar.tables import read_table
 
-REPLAY_SLICES = 10
+REPLAY_SLICES = 6
 DEDUP_DELAY = "1 day"
 LATENESS = "4 days"
 
 
-def _staged_log(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    log = read_table(spark, folder, "shop_log")
-    replay_as_files(log, "received_at", f"{out}/input", REPLAY_SLICES)
-    return read_replay(spark, f"{out}/input", log.schema)
+def stream_log(log: DataFrame, out: str, start: Callable[[DataFrame], DataStreamWriter], close: bool = False) -> None:
+    """Replay the log in the order it was received, and run the stream that ``start`` builds on it.
+
+    Its checkpoint is kept under ``out``. With ``close``, two lines dated far ahead end the stream, so that everything that waits for
+    the watermark is finished.
+    """
+    spark, source = log.sparkSession, f"{out}/input"
+
+    def take_in(more_to_come: bool = True) -> None:
+        stream = start(read_replay(spark, source, log.schema, None))
+        run_available(stream.option("checkpointLocation", f"{out}/checkpoint"), more_to_come=more_to_come)
+
+    replay(log, "received_at", source, take_in, REPLAY_SLICES)
+    if close:
+        close_windows(log, source)
+        take_in(more_to_come=False)
 
 
 def line_product_totals(orders: DataFrame) -> DataFrame:
@@ -59,9 +74,8 @@ def product_revenue_stream(log: DataFrame) -> DataFrame:
 def stream_product_revenue_query(spark: SparkSession, folder: str) -> DataFrame:
     """Running revenue and order count per product over the streamed shop log."""
     out = run_dir(spark, "stream_product_revenue")
-    totals = product_revenue_stream(_staged_log(spark, folder, out))
-    run_available(totals.writeStream.outputMode("update").foreachBatch(overwrite_batch(f"{out}/updates"))
-                  .option("checkpointLocation", f"{out}/checkpoint"))
+    stream_log(read_table(spark, folder, "shop_log"), out, lambda log: product_revenue_stream(log).writeStream.outputMode("update")
+               .foreachBatch(overwrite_batch(f"{out}/updates")))
     return latest_per_key(read_batches(spark, f"{out}/updates"), ["product_id"]).select("product_id", "revenue", "orders")
 
 
@@ -87,22 +101,22 @@ def window_revenue_stream(log: DataFrame, size: str = "1 hour", slide: str = "30
 
 
 def close_windows(log: DataFrame, destination: str) -> None:
-    """End a finite replay: add an order line without items, dated far ahead, so that every window finishes.
+    """End a finite replay: add an order line without items and a view, dated far ahead, so that every window finishes.
 
-    Whatever arrives after it is late, so it must be the last line of the stream.
+    Whatever arrives after them is late, so they must be the last lines of the stream.
     """
-    last = {"log_file": F.lit("end"), "line_no": F.lit(0), "line": F.lit("act=order;time=9999-01-01T00:00:00")}
-    one = log.sparkSession.range(0, 1, 1, 1)
-    one.select(*[last.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in log.schema]).write.mode("append").parquet(destination)
+    end = "9999-01-01T00:00:00"
+    last = {"log_file": F.lit("end"), "line_no": F.col("id"), "received_at": F.lit(f"{end}Z"),
+            "line": F.concat(F.lit(f"ip=end;time={end};pid=end;act="), F.when(F.col("id") == 0, "order").otherwise("view"))}
+    two = log.sparkSession.range(0, 2, 1, 1)
+    two.select(*[last.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in log.schema]).write.mode("append").parquet(destination)
 
 
 def stream_window_reduce_query(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per product over one-hour windows sliding by 30 minutes, appended to a table once finished."""
     out = run_dir(spark, "stream_window_reduce")
-    lines = _staged_log(spark, folder, out)
-    close_windows(read_table(spark, folder, "shop_log"), f"{out}/input")
-    run_available(window_revenue_stream(lines).writeStream.outputMode("append").foreachBatch(overwrite_batch(f"{out}/windows"))
-                  .option("checkpointLocation", f"{out}/checkpoint"))
+    stream_log(read_table(spark, folder, "shop_log"), out, lambda log: window_revenue_stream(log).writeStream.outputMode("append")
+               .foreachBatch(overwrite_batch(f"{out}/windows")), close=True)
     return read_batches(spark, f"{out}/windows").drop("batch_id")
 
 
@@ -118,9 +132,8 @@ def window_views_stream(log: DataFrame, size: str = "1 hour") -> DataFrame:
 def stream_window_group_query(spark: SparkSession, folder: str) -> DataFrame:
     """Views and distinct products per ip over tumbling hour windows."""
     out = run_dir(spark, "stream_window_group")
-    windows = window_views_stream(_staged_log(spark, folder, out))
-    run_available(windows.writeStream.outputMode("update").foreachBatch(overwrite_batch(f"{out}/updates"))
-                  .option("checkpointLocation", f"{out}/checkpoint"))
+    stream_log(read_table(spark, folder, "shop_log"), out, lambda log: window_views_stream(log).writeStream.outputMode("update")
+               .foreachBatch(overwrite_batch(f"{out}/updates")))
     return latest_per_key(read_batches(spark, f"{out}/updates"), ["window_start", "ip"]).select(
         "window_start", "ip", "views", "products")
 

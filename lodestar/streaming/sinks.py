@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -34,6 +35,16 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
     return reader.parquet(root).withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
 
+def state_before(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
+    """What the last batch before ``batch_id`` left under ``root``; no rows if there was none."""
+    try:
+        stored = read_batches(spark, root, f"{schema}, batch_id bigint").where(F.col("batch_id") < batch_id)
+        last = stored.agg(F.max("batch_id")).first()[0]
+    except AnalysisException:
+        last = None
+    return spark.createDataFrame([], schema) if last is None else stored.where(F.col("batch_id") == last).drop("batch_id")
+
+
 def latest_per_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row of the latest batch for every key (the running state after the last update)."""
     values = [c for c in batches.columns if c not in keys and c != "batch_id"]
@@ -51,22 +62,27 @@ def state_partitions(spark: SparkSession) -> int:
     return min(shuffle, context.defaultParallelism) if context.master.startswith("local[") else shuffle
 
 
-def run_available(writer, partitions: int | None = None, stop_after: int | None = None) -> list[dict]:
+def run_available(writer, partitions: int | None = None, stop_after: int | None = None, more_to_come: bool = False) -> list[dict]:
     """Start a stream writer with the available-now trigger, wait for it, return progress reports.
 
     With ``stop_after`` the running query is stopped once it has reported that many batches,
-    whatever it is doing then and however much input is left.
+    whatever it is doing then and however much input is left.  With ``more_to_come`` results that only wait for
+    the watermark are left to the next run, which saves a batch.
     Stateful operators get ``partitions`` state partitions (by default ``state_partitions``).
     The query copies the session settings when it starts and its checkpoint keeps the
-    count for every restart, so the session setting is changed only around ``start()``.
+    count for every restart, so the session settings are changed only around ``start()``.
     """
     spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions or state_partitions(spark)))
+    wanted = {"spark.sql.shuffle.partitions": str(partitions or state_partitions(spark)),
+              "spark.sql.streaming.noDataMicroBatches.enabled": str(not more_to_come).lower()}
+    previous = {name: spark.conf.get(name) for name in wanted}
     try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
         query = writer.trigger(availableNow=True).start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)
     if stop_after is None:
         query.awaitTermination()
     else:

@@ -201,7 +201,7 @@ def test_frequent_itemsets_of_vital_signs(spark):
 
 def test_regression_step_rule_matches_published_prediction():
     x = np.array([1.0, 2.0, 0.0])
-    w, steps = gradient_descent(np.zeros(3), np.outer(x, x), 9527.0 * x, 1)
+    w, steps = gradient_descent(np.zeros(3), np.outer(x, x), 9527.0 * x, 1, step_size=0.1)
     assert steps == 24
     assert w @ np.array([100.0, 200.0, 300.0]) == pytest.approx(945033.2506427156, rel=1e-12)
     assert w @ np.array([66.0, 78.0, 89.0]) == pytest.approx(419594.7632853657, rel=1e-12)

@@ -229,16 +229,15 @@ def test_stream_linear_regression_against_row_by_row(spark, small):
             files.setdefault((a, f, s), []).append((ln, float(label), [float(t) for t in toks]))
     w = np.zeros(3)
     expected = {}
-    for (a, f, s), pts in sorted(files.items(), key=lambda kv: (kv[0][0], kv[0][1])):
+    for (a, f, s), pts in sorted(files.items(), key=lambda kv: kv[0]):
         x = np.array([p[2] for p in pts])
         y = np.array([p[1] for p in pts])
         if s == "train":
-            prev = None
-            for t in range(1, 51):
-                w = w - 0.1 / math.sqrt(t) * (x.T @ (x @ w - y) / len(y))
-                if prev is not None and np.linalg.norm(prev - w) < 0.001 * max(np.linalg.norm(w), 1):
+            m = np.mean((x * x).sum(axis=1))
+            for t in range(1, 51) if m else ():
+                prev, w = w, w - (x.T @ (x @ w - y) / len(y)) / (m * math.sqrt(t))
+                if np.linalg.norm(prev - w) < 0.001 * max(np.linalg.norm(w), 1):
                     break
-                prev = w
         else:
             pred = x @ w
             mse = float(np.mean((y - pred) ** 2))
@@ -248,7 +247,7 @@ def test_stream_linear_regression_against_row_by_row(spark, small):
            for r in online.stream_linear_regression_query(spark, small).collect()}
     assert set(got) == set(expected)
     for k, v in expected.items():
-        assert got[k] == pytest.approx(v, rel=1e-6, nan_ok=True)
+        assert got[k] == pytest.approx(v, rel=1e-6)
 
 
 def test_stream_kmeans_against_row_by_row(spark, small):
@@ -266,7 +265,7 @@ def test_stream_kmeans_against_row_by_row(spark, small):
             files.setdefault((a, f, s), []).append((ln, np.array([float(t) for t in toks])))
     centres, weights = initial_centres(5, 3)
     expected = {}
-    for (a, f, s), pts in sorted(files.items(), key=lambda kv: (kv[0][0], kv[0][1])):
+    for (a, f, s), pts in sorted(files.items(), key=lambda kv: kv[0]):
         near = [int(np.argmin(((centres - x) ** 2).sum(1))) for _, x in pts]
         if s == "train":
             sums, counts = np.zeros((5, 3)), np.zeros(5)
