@@ -14,7 +14,7 @@ non-empty segments of a set one must lie unchanged in the other.
 
 Sets that share an index entry are candidates. Each is checked against one member of its entry
 first; what that leaves apart is compared with all others of the entry, by exact lower bounds of
-the difference, and every link is verified on whole shingle sets.
+the difference, then on whole shingle sets, and only links that join two groups are kept.
 """
 
 from __future__ import annotations
@@ -37,7 +37,8 @@ COUNTER_BITS = 20
 #: maps differ by no more in total than the sets differ in elements.
 MAP_CELLS = 1024
 ENTRIES_PER_TASK = 4_000_000
-TILE_ROWS = 2_048
+#: Most sets, and most elements of all sets, that are compared with one another in one place.
+TILE_ROWS, TILE_ELEMENTS = 2_048, 4_000_000
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BYTE_VALUES = np.where(_SPACE, np.uint64(0), mix64(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1))
 
@@ -348,48 +349,87 @@ def _plausible(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
 
 
 def _left_apart(members: DataFrame, labels: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
-    """Pairs of an entry's members that no link has joined yet and that may be linked.
+    """``group, a, label, size``: members of entries that may be linked to another member, though no link has joined them yet.
 
-    Members meet in tiles of bounded size, however many an entry has.
+    Members meet in tiles of bounded size, however many an entry has. Each is returned at most once for a tile.
     """
-    labelled = members.join(labels.withColumnRenamed("node", "a"), "a", "left").select(
-        "entry", "a", F.coalesce("component", "a").alias("label"))
-    mixed = labelled.groupBy("entry").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n")).where(
-        "low <> high").select("entry", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("tiles"))
-    facts = sets.select(F.col("name").alias("a"), "size", "map")
+    labelled = members.join(labels.withColumnRenamed("node", "a"), "a", "left").join(sets.select(F.col("name").alias("a"), "size"), "a").select(
+        "entry", "a", F.coalesce("component", "a").alias("label"), "size")
+    tiles = F.ceil(F.greatest(F.count("*") / TILE_ROWS, F.sum("size") / TILE_ELEMENTS)).cast("int")
+    mixed = labelled.groupBy("entry").agg(F.min("label").alias("low"), F.max("label").alias("high"), tiles.alias("tiles")).where(
+        "low <> high").select("entry", "tiles")
     own = F.pmod(F.xxhash64("a"), F.col("tiles")).cast("int")
     tile = F.explode(F.transform(F.sequence(F.lit(0), F.col("tiles") - 1),
                                  lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))))
-    tiled = labelled.join(mixed, "entry").join(facts, "a").select("entry", "a", "label", "size", "map", tile.alias("tile"))
+    tiled = labelled.join(mixed, "entry").join(sets.select(F.col("name").alias("a"), "map"), "a").select(
+        "entry", "a", "label", "size", "map", tile.alias("tile"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_groups(batches):
-            group, name, label, size = (rows[c].to_numpy() for c in ("group", "a", "label", "size"))
+            group, label, size = (rows[c].to_numpy() for c in ("group", "label", "size"))
             maps = _maps(rows["map"].combine_chunks())
             later = np.searchsorted(group, group, side="right") - np.arange(len(group)) - 1
             before = np.concatenate([[0], np.cumsum(later)])
-            begin, found = 0, []
+            needed = np.zeros(len(group), dtype=bool)
+            begin = 0
             while begin < len(group):  # about a million pairs of rows at a time
                 end = max(begin + 1, int(np.searchsorted(before, before[begin] + 1_000_000, side="right")) - 1)
                 i = np.repeat(np.arange(begin, end), later[begin:end])
                 j = i + 1 + np.arange(len(i)) - (before[i] - before[begin])
-                keep = (label[i] != label[j]) & (np.abs(size[i] - size[j]) <= like.most_different(size[i] + size[j]))
-                low, high = np.minimum(name[i[keep]], name[j[keep]]), np.maximum(name[i[keep]], name[j[keep]])
+                keep = (label[i] != label[j]) & ~(needed[i] & needed[j]) & (np.abs(size[i] - size[j]) <= like.most_different(size[i] + size[j]))
                 i, j = i[keep], j[keep]
-                order = np.lexsort((low, high))
-                new = np.ones(len(order), dtype=bool)
-                new[1:] = (low[order][1:] != low[order][:-1]) | (high[order][1:] != high[order][:-1])
-                once = order[new]
-                for k in range(0, len(once), 10_000):
-                    some = once[k : k + 10_000]
-                    some = some[_possible(like, size[i[some]], maps[i[some]], size[j[some]], maps[j[some]])]
-                    found.append((high[some], low[some]))
+                for k in range(0, len(i), 10_000):
+                    some = slice(k, k + 10_000)
+                    near = _possible(like, size[i[some]], maps[i[some]], size[j[some]], maps[j[some]])
+                    needed[i[some][near]] = needed[j[some][near]] = True
                 begin = end
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["a", "b"])
+            if needed.any():
+                yield from rows.select(["group", "a", "label", "size"]).filter(pa.array(needed)).to_batches()
 
     grouped = tiled.select(F.xxhash64("entry", "tile").alias("group"), "a", "label", "size", "map")
-    return grouped.repartition("group").sortWithinPartitions("group").mapInArrow(run, "a long, b long").distinct()
+    return grouped.repartition("group").sortWithinPartitions("group").mapInArrow(run, "group long, a long, label long, size long")
+
+
+def joining_links(labels: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, like: Likeness) -> list[tuple[int, int]]:
+    """Links (pairs of rows) between some sets with labels, enough to join all labels that any link joins, and no more."""
+    elements = np.unique(shingles, return_inverse=True)[1]
+    starts = starts_of(sizes)
+    labels, found = labels.copy(), []
+    for i in range(len(sizes) - 1):
+        apart = np.flatnonzero(labels[i + 1 :] != labels[i]) + i + 1
+        apart = apart[np.abs(sizes[apart] - sizes[i]) <= like.most_different(sizes[apart] + sizes[i])]
+        if not len(apart):
+            continue
+        mine = np.zeros(len(elements), dtype=bool)
+        mine[elements[starts[i] : starts[i] + sizes[i]]] = True
+        held = mine[gather_runs(elements, starts[apart], sizes[apart])]
+        both = np.add.reduceat(held, starts_of(sizes[apart]), dtype=np.int64)
+        for j in apart[like.whole * both >= like.part * (sizes[apart] + sizes[i] - both)]:
+            if labels[j] != labels[i]:
+                found.append((i, int(j)))
+                labels[labels == labels[j]] = labels[i]
+    return found
+
+
+def _links_apart(apart: DataFrame, docs: DataFrame, sets: DataFrame, like: Likeness, words: int) -> DataFrame:
+    """Links that join sets of different labels in a tile (``group, a, label, size``): fewer than the tile has sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_groups(batches):
+            group, name, label, size = (rows[c].to_numpy() for c in ("group", "a", "label", "size"))
+            parts = rows["shingles"].to_pylist()
+            cuts = np.append(np.flatnonzero(np.diff(group, prepend=group[0] - 1)), len(group))
+            found = []
+            for begin, end in zip(cuts, cuts[1:]):
+                shingles = np.frombuffer(b"".join(parts[begin:end]), dtype=np.uint64)
+                found += [(begin + i, begin + j) for i, j in joining_links(label[begin:end], shingles, size[begin:end], like)]
+            if found:
+                i, j = np.array(found).T
+                yield pa.RecordBatch.from_arrays([pa.array(name[i]), pa.array(name[j])], names=["a", "b"])
+
+    built = _built_sets(apart.select(F.col("a").alias("name")), docs, sets, words)
+    whole = apart.join(built.withColumnRenamed("name", "a"), "a").select("group", "a", "label", "size", "shingles")
+    return whole.repartition("group").sortWithinPartitions("group").mapInArrow(run, "a long, b long").distinct()
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -409,9 +449,9 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(rest)
 
 
-def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, like: Likeness, words: int) -> DataFrame:
-    """The pairs of set names whose sets, built again from one text each, are linked."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct().join(sets.select("name", "key"), "name").select(
+def _built_sets(names: DataFrame, docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+    """``name, shingles``: whole sets, built again from one text each."""
+    wanted = names.distinct().join(sets.select("name", "key"), "name").select(
         F.col("key").alias("wanted"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -425,7 +465,12 @@ def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, like: Likeness, w
     folder = run_dir(docs.sparkSession, "jaccard-sets")
     docs.join(wanted, F.col("key").eqNullSafe(F.col("wanted")), "left_semi").select("value").mapInArrow(build, "name long, shingles binary").dropDuplicates(
         ["name"]).write.parquet(folder)
-    built = docs.sparkSession.read.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, like: Likeness, words: int) -> DataFrame:
+    """The pairs of set names whose sets are linked."""
+    built = _built_sets(pairs.select(F.explode(F.array("a", "b")).alias("name")), docs, sets, words)
     a, b = (built.select(F.col("name").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -474,7 +519,7 @@ def similar_groups(df: DataFrame, key: str = "doc_id", text: str = "text", words
     links = spark.read.parquet(f"{folder}/links")
     labels = connected_components(links)
     _left_apart(matches.where("b is null").select("entry", "a").distinct(), labels, sets, like).write.parquet(f"{folder}/apart")
-    _links(spark.read.parquet(f"{folder}/apart"), docs, sets, like, words).write.parquet(f"{folder}/more-links")
+    _links_apart(spark.read.parquet(f"{folder}/apart"), docs, sets, like, words).write.parquet(f"{folder}/more-links")
     # The components so far stand for their links.
     more = spark.read.parquet(f"{folder}/more-links").unionByName(labels.select(F.col("node").alias("a"), F.col("component").alias("b")))
     labels = connected_components(more)

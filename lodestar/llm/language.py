@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 TRIGRAM_BITS = 12
+PARTS = 32
 
 
 def trigrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +137,10 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang", key: str =
     spark = docs.sparkSession
     keyed = docs.select(docs[key].alias("key"), docs[language].alias("name"), docs[text].alias("value"))
     named = keyed.where("key is not null and name is not null and value is not null")
-    picked = top_k_per_group(named.select("key", "name"), ["name"], [F.xxhash64("key"), F.col("key")], rows_per_language).select("key")
+    # Ranked in parts first, so that the task of a common language gets a fixed number of rows.
+    order, part = [F.xxhash64("key"), F.col("key")], F.pmod(F.xxhash64("key", F.lit("part")), F.lit(PARTS)).alias("part")
+    best = top_k_per_group(named.select("key", "name", part).distinct(), ["name", "part"], order, rows_per_language).select("key", "name")
+    picked = top_k_per_group(best, ["name"], order, rows_per_language).select("key")
     folder = run_dir(spark, "language")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +152,8 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang", key: str =
             yield pa.RecordBatch.from_arrays([part.column(1).take(pa.array(keep)), pa.array([shares[i].tobytes() for i in keep], pa.binary())],
                                              names=["name", "shares"])
 
-    named.join(F.broadcast(picked.distinct()), "key").mapInArrow(describe, "name string, shares binary").write.parquet(folder)
+    # One row for each picked key, however often it occurs.
+    named.join(F.broadcast(picked.distinct()), "key").dropDuplicates(["key"]).select("key", "name", "value").mapInArrow(describe, "name string, shares binary").write.parquet(folder)
     family_of = {code: family for family, codes in families.items() for code in codes}
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,12 +186,21 @@ def identify(docs: DataFrame, model: LanguageModel | None, key: str = "doc_id",
                              ).withColumnRenamed("key", key)
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
-    """The rows, with all their columns, whose text is in some language; no row moves."""
+def keep_identified(docs: DataFrame, model: LanguageModel | None, text: str = "text", language: str = "lang") -> DataFrame:
+    """The rows, with all their columns, whose text is in some language; where ``language`` is null, it gets the one found.
+
+    A text without a letter is in none. Without a model all others stay as they are. No row moves.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_chunks(batches, text):
-            names = model.predict(texts)[0] if model else np.full(len(texts), UNKNOWN, dtype=object)
-            yield part.filter(pa.array(names != UNKNOWN))
+            if model:
+                names = model.predict(texts)[0]
+                kept, place = names != UNKNOWN, part.schema.get_field_index(language)
+                named = pc.coalesce(part.column(place), pa.array(names, pa.string()))
+                part = part.set_column(place, part.schema.field(place), named)
+            else:
+                kept = np.bincount(trigrams(texts)[1], minlength=len(texts)) > 0
+            yield part.filter(pa.array(kept))
 
     return docs.mapInArrow(run, docs.schema)
 

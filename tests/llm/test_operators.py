@@ -145,6 +145,39 @@ def test_jaccard_groups_equal_brute_force(spark):
     assert got == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_jaccard_groups_many_texts_near_the_limit(spark):
+    """Copies of one text, changed so much that about half of their pairs are linked, and one that none is linked to."""
+    draw = random.Random(7)
+    base = [f"w{i}" for i in range(100)]
+    texts = [" ".join(draw.choice("xyz") + str(i) if draw.random() < share else w for w in base)
+             for i, share in enumerate([0.015] * 60 + [0.03] * 60 + [0.05] * 60)]
+    sets = [shingles(t) for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    got = {r["doc_id"]: r["component_id"] for r in jaccard.similar_groups(docs_of(spark, texts)).collect()}
+    assert got == dict(enumerate(group)) and 2 < len(set(group)) < len(texts) - 50
+
+
+def test_joining_links_join_all_that_any_link_joins():
+    draw = np.random.default_rng(3)
+    sets = [np.unique(draw.integers(0, 14, 12)).astype(np.uint64) for _ in range(80)]
+    labels = draw.integers(0, 30, 80)
+    links = jaccard.joining_links(labels, np.concatenate(sets), np.array([len(s) for s in sets]), jaccard.Likeness())
+
+    def joined(pairs):
+        out = labels.copy()
+        for i, j in pairs:
+            out[out == max(out[i], out[j])] = min(out[i], out[j])
+        return out.tolist()
+
+    every = [(i, j) for i in range(80) for j in range(i) if 100 * len(np.intersect1d(sets[i], sets[j])) >= 75 * len(np.union1d(sets[i], sets[j]))]
+    assert joined(links) == joined(every) and len(links) < len(set(labels.tolist())) < len(every)
+
+
 def test_jaccard_links_texts_without_a_key(spark):
     """Two texts that only a third one, whose key is null, holds together."""
     words = [f"w{i}" for i in range(60)]
