@@ -18,9 +18,9 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return toxicity.drop_toxic(docs, toxicity.fit(docs, read_table(spark, folder, "labels")))
 
 
-def drop_documents_without_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents without text in any language, as null texts and mere symbols are."""
-    return language.drop_unidentified(docs, language.fit(docs))
+def name_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Fill in the missing values of ``lang``, and leave out documents in no language, as null texts and mere symbols are."""
+    return language.keep_identified(docs, language.fit(docs))
 
 
 def keep_one_of_similar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,7 +39,7 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 STAGES = [
     ("toxicity", drop_toxic_documents),
-    ("language", drop_documents_without_language),
+    ("language", name_languages),
     ("near_duplicates", keep_one_of_similar_documents),
     ("packing", pack_into_sequences),
 ]
