@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import os
 import random
 import re
@@ -79,6 +80,20 @@ def test_exact_top_k_equals_brute_force(spark, k):
         assert got[query] == sorted(((i, int(s)) for i, s in enumerate(scores) if i != query), key=lambda x: (-x[1], x[0]))[:k]
 
 
+def test_exact_top_k_with_large_components(spark):
+    """One vector with components of a billion, among others of any size, by Python's unbounded integers."""
+    draw = random.Random(9)
+    rows = [[draw.choice([-1, 1]) * draw.random() * 10 ** draw.randrange(5) for _ in range(6)] for _ in range(60)]
+    rows[7] = [1e9, -1e9, 3e8, 0.0, 1e9, -5.5]
+    found = defaultdict(list)
+    for r in topk.exact_top_k(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>"), lambda key: key < 10, 5).collect():
+        found[r["query_id"]].append((r["vec_id"], r["score"]))
+    whole = [[math.floor(256 * x) for x in row] for row in rows]
+    for query in range(10):
+        scores = [(i, sum(x * y for x, y in zip(row, whole[query]))) for i, row in enumerate(whole) if i != query]
+        assert sorted(found[query], key=lambda x: (-x[1], x[0])) == sorted(scores, key=lambda x: (-x[1], x[0]))[:5]
+
+
 def test_neighbours_reach_recall_with_exact_scores(spark):
     values, df = vector_rows(spark)
     got = defaultdict(list)
