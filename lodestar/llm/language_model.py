@@ -24,7 +24,7 @@ from lodestar.llm.arrays import mix64, starts_of, text_chunks
 from lodestar.llm.words import find_words
 from lodestar.tables import read_table
 
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 11_000_000
 LOOKUPS_PER_TASK = 8_000_000
 LANE = 1_024
 _END = np.uint64(0x9D39247E33776D41)
@@ -153,7 +153,7 @@ def _corpus_size(docs: DataFrame) -> tuple[int, int]:
 
         for _, texts in text_chunks(batches, "value"):
             kept.append(tokens_of(texts)[0])
-            if sum(map(len, kept)) > 2_000_000:
+            if sum(map(len, kept)) > 6_000_000:
                 yield flush()
         if kept:
             yield flush()
