@@ -384,10 +384,16 @@ def _left_apart(members: DataFrame, labels: DataFrame, sets: DataFrame, like: Li
                     needed[i[some][near]] = needed[j[some][near]] = True
                 begin = end
             if needed.any():
-                yield from rows.select(["group", "a", "label", "size"]).filter(pa.array(needed)).to_batches()
+                # A group is named by these members, so entries that leave the same ones are compared once.
+                name = rows["a"].to_numpy()[needed]
+                starts = np.append(0, np.flatnonzero(np.diff(group[needed])) + 1)
+                members = mix64(np.add.reduceat(mix64(name.view(np.uint64)), starts)).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(members, np.diff(starts, append=len(name)))), pa.array(name), pa.array(label[needed]), pa.array(size[needed])],
+                    names=["group", "a", "label", "size"])
 
     grouped = tiled.select(F.xxhash64("entry", "tile").alias("group"), "a", "label", "size", "map")
-    return grouped.repartition("group").sortWithinPartitions("group").mapInArrow(run, "group long, a long, label long, size long")
+    return grouped.repartition("group").sortWithinPartitions("group").mapInArrow(run, "group long, a long, label long, size long").distinct()
 
 
 def joining_links(labels: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, like: Likeness) -> list[tuple[int, int]]:
