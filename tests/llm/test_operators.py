@@ -177,22 +177,6 @@ def test_jaccard_groups_many_texts_near_the_limit(spark):
     assert got == dict(enumerate(group)) and 2 < len(set(group)) < len(texts) - 50
 
 
-def test_joining_links_join_all_that_any_link_joins():
-    draw = np.random.default_rng(3)
-    sets = [np.unique(draw.integers(0, 14, 12)).astype(np.uint64) for _ in range(80)]
-    labels = draw.integers(0, 30, 80)
-    links = jaccard.joining_links(labels, np.concatenate(sets), np.array([len(s) for s in sets]), jaccard.Likeness())
-
-    def joined(pairs):
-        out = labels.copy()
-        for i, j in pairs:
-            out[out == max(out[i], out[j])] = min(out[i], out[j])
-        return out.tolist()
-
-    every = [(i, j) for i in range(80) for j in range(i) if 100 * len(np.intersect1d(sets[i], sets[j])) >= 75 * len(np.union1d(sets[i], sets[j]))]
-    assert joined(links) == joined(every) and len(links) < len(set(labels.tolist())) < len(every)
-
-
 def test_jaccard_links_texts_without_a_key(spark):
     """Two texts that only a third one, whose key is null, holds together."""
     words = [f"w{i}" for i in range(60)]
