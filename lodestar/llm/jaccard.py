@@ -38,6 +38,8 @@ COUNTER_BITS = 20
 MAP_CELLS = 1024
 ENTRIES_PER_TASK = 4_000_000
 TILE_ROWS = 2_048
+#: Of the entries that hold a set, this many with the smallest names go along with it.
+FIRST_ENTRIES = 32
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BYTE_VALUES = np.where(_SPACE, np.uint64(0), mix64(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1))
 
@@ -347,25 +349,46 @@ def _plausible(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").mapInArrow(run, "a long, b long")
 
 
+def _met_before(first: pa.ListArray, entry: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Whether the sets ``i`` and ``j`` (rows of ``first``, their first entries) share one that comes before ``entry``."""
+
+    def earlier(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lists = first.take(pa.array(rows))
+        pair, value = np.repeat(np.arange(len(rows)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()
+        before = value < entry[pair]
+        return pair[before], value[before]
+
+    pair, value = (np.concatenate(x) for x in zip(earlier(i), earlier(j)))
+    order = np.lexsort((value, pair))
+    pair, value = pair[order], value[order]
+    out = np.zeros(len(i), dtype=bool)
+    out[pair[1:][(pair[1:] == pair[:-1]) & (value[1:] == value[:-1])]] = True
+    return out
+
+
 def _left_apart(members: DataFrame, labels: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
     """Pairs of an entry's members that no link has joined yet and that may be linked.
 
-    Members meet in tiles of bounded size, however many an entry has.
+    Members meet in tiles of bounded size, however many an entry has. Near copies share many entries. A pair is
+    returned by the first of them alone, as far as the first entries of both sets tell.
     """
     labelled = members.join(labels.withColumnRenamed("node", "a"), "a", "left").select(
         "entry", "a", F.coalesce("component", "a").alias("label"))
     mixed = labelled.groupBy("entry").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n")).where(
         "low <> high").select("entry", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("tiles"))
-    facts = sets.select(F.col("name").alias("a"), "size", "map")
+    first = members.groupBy("a").agg(F.slice(F.sort_array(F.collect_list("entry")), 1, FIRST_ENTRIES).alias("first"))
+    facts = sets.select(F.col("name").alias("a"), "size", "map").join(first, "a")
     own = F.pmod(F.xxhash64("a"), F.col("tiles")).cast("int")
     tile = F.explode(F.transform(F.sequence(F.lit(0), F.col("tiles") - 1),
                                  lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))))
-    tiled = labelled.join(mixed, "entry").join(facts, "a").select("entry", "a", "label", "size", "map", tile.alias("tile"))
+    tiled = labelled.join(mixed, "entry").join(facts, "a").select(
+        "entry", "a", "label", "size", "map", "first", own.alias("part"), tile.alias("tile"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_groups(batches):
-            group, name, label, size = (rows[c].to_numpy() for c in ("group", "a", "label", "size"))
-            maps = _maps(rows["map"].combine_chunks())
+            group, entry, name, label, size, part, alone = (
+                rows[c].to_numpy() for c in ("group", "entry", "a", "label", "size", "part", "alone"))
+            maps, first = _maps(rows["map"].combine_chunks()), rows["first"].combine_chunks()
             later = np.searchsorted(group, group, side="right") - np.arange(len(group)) - 1
             before = np.concatenate([[0], np.cumsum(later)])
             begin, found = 0, []
@@ -373,22 +396,26 @@ def _left_apart(members: DataFrame, labels: DataFrame, sets: DataFrame, like: Li
                 end = max(begin + 1, int(np.searchsorted(before, before[begin] + 1_000_000, side="right")) - 1)
                 i = np.repeat(np.arange(begin, end), later[begin:end])
                 j = i + 1 + np.arange(len(i)) - (before[i] - before[begin])
-                keep = (label[i] != label[j]) & (np.abs(size[i] - size[j]) <= like.most_different(size[i] + size[j]))
+                # Sets of one part meet in many tiles, but are compared in the tile of that part alone.
+                keep = (label[i] != label[j]) & ((part[i] != part[j]) | alone[i])
+                keep &= np.abs(size[i] - size[j]) <= like.most_different(size[i] + size[j])
                 low, high = np.minimum(name[i[keep]], name[j[keep]]), np.maximum(name[i[keep]], name[j[keep]])
                 i, j = i[keep], j[keep]
-                order = np.lexsort((low, high))
+                order = np.lexsort((entry[i], low, high))
                 new = np.ones(len(order), dtype=bool)
                 new[1:] = (low[order][1:] != low[order][:-1]) | (high[order][1:] != high[order][:-1])
                 once = order[new]
                 for k in range(0, len(once), 10_000):
                     some = once[k : k + 10_000]
                     some = some[_possible(like, size[i[some]], maps[i[some]], size[j[some]], maps[j[some]])]
+                    some = some[~_met_before(first, entry[i[some]], i[some], j[some])]
                     found.append((high[some], low[some]))
                 begin = end
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["a", "b"])
 
-    grouped = tiled.select(F.xxhash64("entry", "tile").alias("group"), "a", "label", "size", "map")
+    grouped = tiled.select(F.xxhash64("entry", "tile").alias("group"), "entry", "a", "label", "size", "map", "first", "part",
+                           (F.col("tile.i") == F.col("tile.j")).alias("alone"))
     return grouped.repartition("group").sortWithinPartitions("group").mapInArrow(run, "a long, b long").distinct()
 
 

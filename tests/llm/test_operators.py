@@ -160,8 +160,10 @@ def test_jaccard_groups_equal_brute_force(spark):
     assert got == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
-def test_jaccard_groups_many_texts_near_the_limit(spark):
+@pytest.mark.parametrize("tile_rows", [jaccard.TILE_ROWS, 20])
+def test_jaccard_groups_many_texts_near_the_limit(spark, monkeypatch, tile_rows):
     """Copies of one text, changed so much that about half of their pairs are linked, and one that none is linked to."""
+    monkeypatch.setattr(jaccard, "TILE_ROWS", tile_rows)
     draw = random.Random(7)
     base = [f"w{i}" for i in range(100)]
     texts = [" ".join(draw.choice("xyz") + str(i) if draw.random() < share else w for w in base)
