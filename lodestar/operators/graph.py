@@ -98,6 +98,29 @@ def shared_follows(edges: DataFrame, part_edges: int = PART_EDGES) -> DataFrame:
             .groupBy("u", "v").agg(F.count(F.lit(1)).alias("common")))
 
 
+def steps_to(edges: DataFrame, targets: DataFrame, part_edges: int = PART_EDGES, checkpoint_every: int = 8) -> DataFrame:
+    """``(target, id, steps)``: the fewest simple edges that lead from each vertex to each target (column ``id``).
+
+    Every round follows the edges backwards from the vertices found in the last one, until none is new. The edges stay
+    where they are, with those into very popular vertices cut into parts.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    fans = edges.groupBy("dst").agg(F.ceil(F.count(F.lit(1)) / part_edges).alias("parts")).checkpoint(eager=True)
+    placed = placed_checkpoint(edges.join(fans, "dst").select("dst", F.pmod(F.xxhash64("src"), "parts").alias("part"), "src"), "dst", "part")
+    last = targets.select(F.col("id").alias("target"), "id", F.lit(0).alias("steps")).checkpoint(eager=True)
+    found, steps = last, 0
+    while not last.isEmpty():
+        steps += 1
+        ends = last.select("target", F.col("id").alias("dst")).join(fans, "dst").select(
+            "target", "dst", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
+        reached = placed.join(ends, ["dst", "part"]).select("target", F.col("src").alias("id")).distinct()
+        last = reached.join(found, ["target", "id"], "left_anti").withColumn("steps", F.lit(steps)).checkpoint(eager=True)
+        found = found.unionByName(last)
+        if steps % checkpoint_every == 0:
+            found = found.checkpoint(eager=True)
+    return found
+
+
 def triangle_count(edges: DataFrame) -> DataFrame:
     """Triangles through each vertex of the undirected simple graph; vertices without any get 0."""
     simple = simple_undirected_edges(edges).select(F.col("src").alias("a"), F.col("dst").alias("b"))

@@ -167,6 +167,26 @@ def click_rate_subtotals_query(spark: SparkSession, folder: str) -> DataFrame:
     return click_rate_subtotals(read_table(spark, folder, "ad_impressions"))
 
 
+def placement_hours(df: DataFrame) -> DataFrame:
+    """For each pair of site and app, its impressions and clicks in the 24 hours of the day, as two lists.
+
+    Rows with the same id count once. Rows whose ``hour`` is not YYMMDDHH in ASCII digits are left out.
+    """
+    shown = df.select("id", "site_id", "app_id", "hour", "click").dropDuplicates(["id"]).where(
+        F.col("hour").rlike(r"\A[0-9]{6}([01][0-9]|2[0-3])\z"))
+    hourly = shown.groupBy("site_id", "app_id", F.substring("hour", 7, 2).cast("int").alias("h")).agg(
+        F.count(F.lit(1)).alias("impressions"), F.count_if(F.col("click") == 1).alias("clicks"))
+    by_hour = lambda c: F.map_from_entries(F.collect_list(F.struct("h", c))).alias(c)
+    day = lambda c: F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.coalesce(F.try_element_at(F.col(c), h), F.lit(0))).alias(c)
+    return hourly.groupBy("site_id", "app_id").agg(by_hour("impressions"), by_hour("clicks")).select(
+        "site_id", "app_id", F.concat("site_id", F.lit("::"), "app_id").alias("placement"), day("impressions"), day("clicks"))
+
+
+def placement_hours_query(spark: SparkSession, folder: str) -> DataFrame:
+    """At which hours of the day each ad placement is shown and clicked."""
+    return placement_hours(read_table(spark, folder, "ad_impressions"))
+
+
 def save_click_model(model: GBTClassificationModel, dictionary: DataFrame, path: str) -> None:
     """Save the trees, their text description and the code dictionary under one folder."""
     model.write().save(f"{path}/model")
@@ -213,3 +233,12 @@ SELECT concat_ws(',', CASE WHEN grouping(site_category) = 0 THEN 'site_category'
        count(*) FILTER (WHERE click = 1) / count(*) AS click_rate
 FROM (SELECT DISTINCT ON (id) * FROM ad_impressions) GROUP BY CUBE (site_category, app_category, device_type)
 """
+
+_HOURS = range(24)
+PLACEMENT_HOURS_SQL = f"""
+SELECT site_id, app_id, site_id || '::' || app_id AS placement,
+       [{", ".join(f"count(*) FILTER (WHERE h = {h})" for h in _HOURS)}] AS impressions,
+       [{", ".join(f"count(*) FILTER (WHERE h = {h} AND click = 1)" for h in _HOURS)}] AS clicks
+FROM (SELECT DISTINCT ON (id) *, TRY_CAST(right(hour, 2) AS INTEGER) AS h FROM ad_impressions)
+WHERE regexp_full_match(hour, '[0-9]{{6}}([01][0-9]|2[0-3])') GROUP BY ALL
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import graph as g
 from lodestar.operators.ordering import top_k_per_group
+from lodestar.session import ensure_checkpoint_dir
 from lodestar.tables import read_table
 
 CANONICAL_RESET = 0.0001
@@ -113,6 +114,27 @@ def follow_suggestions_query(spark: SparkSession, folder: str) -> DataFrame:
     return follow_suggestions(_follows(spark, folder), _members(spark, folder))
 
 
+def follow_distance(follows: DataFrame, members: DataFrame, k: int = 10) -> DataFrame:
+    """The fewest follows that lead from each member to each of the ``k`` members with the most followers.
+
+    Chains may pass through accounts without a member row. Members without a chain to a target have no row for it.
+    """
+    edges = g.simple_directed_edges(follows)
+    followers = edges.groupBy(F.col("dst").alias("member_id")).agg(F.count(F.lit(1)).alias("followers"))
+    top = members.join(followers, "member_id", "left").orderBy(F.coalesce("followers", F.lit(0)).desc(), "member_id").limit(k)
+    top = top.select(F.col("member_id").alias("target_id"), F.col("username").alias("target_username")).checkpoint(eager=True)
+    steps = g.steps_to(edges, top.select(F.col("target_id").alias("id"))).withColumnsRenamed({"target": "target_id", "id": "member_id"})
+    # Of the targets there are only k.
+    return steps.join(members.select("member_id"), "member_id", "left_semi").join(F.broadcast(top), "target_id").select(
+        "target_id", "target_username", "member_id", "steps")
+
+
+def follow_distance_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How many follows away each member is from the ten with the most followers."""
+    ensure_checkpoint_dir(spark)
+    return follow_distance(_follows(spark, folder), _members(spark, folder))
+
+
 FOLLOW_SUGGESTIONS_SQL = """
 WITH e AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst),
 c AS (SELECT a.src AS u, b.dst AS v, count(*) AS common FROM e a JOIN e b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY ALL),

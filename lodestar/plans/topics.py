@@ -123,7 +123,8 @@ def store_documents(lines: DataFrame) -> DataFrame:
     # The two wraps only parse if nothing but white space follows the object.
     alone = (F.json_array_length(F.concat(F.lit("["), "text", F.lit("]"))) == 1) & (F.get_json_object(
         F.concat(F.lit('{"document":'), "text", F.lit(',"end":1}')), "$.end") == "1")
-    valid = F.json_object_keys("text").isNotNull() & alone
+    # JSON functions accept single quotes and raw control characters, which only the strict parser refuses.
+    valid = F.json_object_keys("text").isNotNull() & alone & F.try_parse_json("text").isNotNull()
     doc = F.when(valid, F.from_json("text", STORE_SCHEMA))
     return lines.select("partition", "offset", "ts", "text", doc.alias("doc"))
 

@@ -16,7 +16,7 @@ SHARED_TABLES = ("lineitem", "orders", "part", "customer", "supplier", "nation",
 def duck(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in (*TABLES, "rating_files"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(folder, name)}')")
     return con
 
