@@ -14,12 +14,6 @@ def big_endian_long(value) -> Column:
     return F.when(F.octet_length(v) == 8, F.conv(F.hex(v), 16, -10).cast("bigint"))
 
 
-def long_to_big_endian(number) -> Column:
-    """The inverse of ``big_endian_long``: 8 bytes, most significant first."""
-    n = _col(number).cast("bigint")
-    return F.unhex(F.lpad(F.hex(n), 16, "0"))
-
-
 def cell_text(qualifier, value, counter_qualifier: str = "counter") -> Column:
     """Show a cell value: the counter qualifier as a decimal long, anything else as UTF-8 text."""
     return F.when(_col(qualifier) == counter_qualifier, big_endian_long(value).cast("string")) \

@@ -38,11 +38,6 @@ def nonempty_tokens(text, sep: str = " ") -> Column:
     return F.filter(F.split(_col(text), quoted), lambda t: t != "")
 
 
-def whitespace_tokens(text) -> Column:
-    """Split on runs of whitespace, dropping empty tokens."""
-    return F.filter(F.split(_col(text), r"\s+"), lambda t: t != "")
-
-
 def is_int32(token) -> Column:
     """An optional sign and ASCII digits whose value fits in 32 signed bits; no spaces."""
     t = _col(token)
@@ -91,16 +86,6 @@ def composite_key(*cols, sep: str = "::") -> Column:
     return F.concat_ws(sep, *[_col(c) for c in cols])
 
 
-def key_part(key, index: int, sep: str = "::") -> Column:
-    """Part ``index`` (1-based) of a composite key."""
-    return F.split_part(_col(key), F.lit(sep), F.lit(index))
-
-
 def clamp_negative(array) -> Column:
     """Replace negative numbers in an array by zero."""
     return F.transform(_col(array), lambda x: F.when(x < 0, F.lit(0)).otherwise(x))
-
-
-def vector_add(a, b) -> Column:
-    """Add two arrays element by element, up to the length of the second."""
-    return F.zip_with(F.slice(_col(a), 1, F.size(_col(b))), _col(b), lambda x, y: x + y)

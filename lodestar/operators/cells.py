@@ -26,11 +26,6 @@ def latest_cells(puts: DataFrame) -> DataFrame:
             .select(*CELL_KEY, F.col("_w.value").alias("value"), F.col("_w.version").alias("version")))
 
 
-def put_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
-    """Set cells: the union of current cells and new puts, folded to the latest version."""
-    return latest_cells(cells.select(*CELL_COLUMNS).unionByName(puts.select(*CELL_COLUMNS)))
-
-
 def get_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
     """All cells of the requested row keys; missing keys give nothing, repeated keys give once."""
     return cells.join(keys.select("row_key"), "row_key", "left_semi")

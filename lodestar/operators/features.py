@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -80,7 +79,3 @@ def category_codes(df: DataFrame, columns: Sequence[str], first_position: int) -
     ]))).distinct()
     coded = with_position(pairs, [F.asc_nulls_first("position"), F.asc_nulls_first("value")], name="code", start=0)
     return coded.select(F.col("position").cast("int"), "value", "code")
-
-
-def idf_log(m: int, df_count: int) -> float:
-    return math.log((m + 1) / (df_count + 1))

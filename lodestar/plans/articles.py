@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
@@ -101,10 +101,6 @@ def text_classification_query(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/predictions")
 
 
-def load_classifier(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
-
-
 DOCUMENT_SCHEMA = "_id string, category string, body string"
 
 

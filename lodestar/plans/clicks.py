@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.functions.text import clamp_negative
+from lodestar.functions.text import clamp_negative, composite_key
 from lodestar.operators.features import category_codes, split_side
 from lodestar.operators.ordering import DEFAULT_BROADCAST_ROWS
 from lodestar.session import run_dir
@@ -179,7 +179,7 @@ def placement_hours(df: DataFrame) -> DataFrame:
     by_hour = lambda c: F.map_from_entries(F.collect_list(F.struct("h", c))).alias(c)
     day = lambda c: F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.coalesce(F.try_element_at(F.col(c), h), F.lit(0))).alias(c)
     return hourly.groupBy("site_id", "app_id").agg(by_hour("impressions"), by_hour("clicks")).select(
-        "site_id", "app_id", F.concat("site_id", F.lit("::"), "app_id").alias("placement"), day("impressions"), day("clicks"))
+        "site_id", "app_id", composite_key("site_id", "app_id").alias("placement"), day("impressions"), day("clicks"))
 
 
 def placement_hours_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def table_schema(spark: SparkSession, folder: str, name: str):
-    return read_table(spark, folder, name).schema
