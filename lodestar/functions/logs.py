@@ -25,16 +25,11 @@ FACILITY_NAMES = ("kernel", "user-level", "mail", "daemon", "security/authorizat
 SEVERITY_NAMES = ("emergency", "alert", "critical", "error", "warning", "notice", "informational", "debug")
 
 
-def _group(message: Column, i: int) -> Column:
-    return F.regexp_extract(message, SYSLOG_PATTERN, i)
-
-
 def syslog_timestamp(message, received_at) -> Column:
-    """The message time in the year that keeps it at most a day after ``received_at``."""
+    """The time at the start of a matching message, in the year that keeps it at most a day after ``received_at``."""
     m = _col(message)
-    month = (F.array_position(F.array(*[F.lit(x) for x in MONTHS]), _group(m, 1))).cast("int")
-    day = F.trim(_group(m, 2)).cast("int")
-    hh, mi, ss = (_group(m, i).cast("int") for i in (3, 4, 5))
+    month = (F.array_position(F.array(*[F.lit(x) for x in MONTHS]), m.substr(1, 3))).cast("int")
+    day, hh, mi, ss = (F.trim(m.substr(at, 2)).try_cast("int") for at in (5, 8, 11, 14))
     utc_year = F.year(utc_day(_col(received_at)))
     same = F.try_make_timestamp(utc_year, month, day, hh, mi, ss, F.lit("UTC"))
     before = F.try_make_timestamp(utc_year - 1, month, day, hh, mi, ss, F.lit("UTC"))
@@ -68,8 +63,17 @@ def with_priority(df: DataFrame, message_col: str = "message") -> DataFrame:
 
 def parse_syslog(df: DataFrame, type_col: str = "type", message_col: str = "message",
                  received_col: str = "received_at", host_col: str = "host") -> DataFrame:
-    """Add the parsed syslog fields; rows of other types, or that do not match, get nulls."""
+    """Add the parsed syslog fields; rows of other types, or that do not match, get nulls.
+
+    The pattern is matched once. It fixes where the time stands and which characters end the host, the
+    program and the pid, so a matching message can then be cut without it.
+    """
     m = F.col(message_col)
+    rest = m.substr(F.lit(17), F.length(m))
+    host = F.substring_index(rest, " ", 1)
+    rest = rest.substr(F.length(host) + 2, F.length(m))
+    sender = F.substring_index(rest, ": ", 1)  # program[pid]
+    pid = F.when(sender.contains("["), F.substring_index(F.substring_index(sender, "[", -1), "]", 1))
     is_syslog = F.col(type_col) == "syslog"
     matched = F.coalesce(is_syslog & m.rlike(SYSLOG_PATTERN), F.lit(False))
     facility, severity = priority_parts(F.lit(DEFAULT_PRIORITY))
@@ -81,10 +85,10 @@ def parse_syslog(df: DataFrame, type_col: str = "type", message_col: str = "mess
         "*",
         matched.alias("matched"),
         when_matched(syslog_timestamp(m, F.col(received_col))).alias("syslog_timestamp"),
-        when_matched(_group(m, 6)).alias("syslog_hostname"),
-        when_matched(_group(m, 7)).alias("syslog_program"),
-        when_matched(F.nullif(_group(m, 9), F.lit("")).try_cast("int")).alias("syslog_pid"),
-        when_matched(_group(m, 10)).alias("syslog_message"),
+        when_matched(host).alias("syslog_hostname"),
+        when_matched(F.substring_index(sender, "[", 1)).alias("syslog_program"),
+        when_matched(pid.try_cast("int")).alias("syslog_pid"),
+        when_matched(rest.substr(F.length(sender) + 3, F.length(m))).alias("syslog_message"),
         F.col(host_col).alias("received_from"),
         when_matched(facility).alias("facility"),
         when_matched(severity).alias("severity"),

@@ -5,21 +5,29 @@ their full rating vectors (missing ratings are 0), so ``d^2 = |a|^2 + |b|^2 - 2
 norms come from one aggregate per item and dot products from pairs of items
 rated by the same user.
 
-A user who rated ``k`` items contributes ``k^2/2`` pairs.  To keep a heavy rater from
-landing in one task, each user's items are hashed into ``ceil(k / chunk)`` chunks and
-the pair join runs on (user, chunk_a, chunk_b), so no task emits more than about
-``chunk^2`` pairs.  Products are summed per pair with map-side partial aggregation.
+Items are numbered and cut into blocks, and every pair of blocks is a tile. A rating goes to the tiles of
+the blocks that its user rated, instead of meeting each other rating of the user in a row of its own. A tile
+adds up its products in one array, so only sums of whole tiles are shuffled. Users are dealt into slices, so a
+tile that very many users reach is still shared by many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.operators.ordering import maybe_broadcast, top_k_per_group
+from lodestar.operators.ordering import maybe_broadcast, top_k_per_group, with_position
 from lodestar.session import ensure_checkpoint_dir
 
-PAIR_CHUNK = 512
+ITEMS_PER_BLOCK = 1024
+USERS_PER_SLICE = 1_000_000
+#: Products that are added up at a time, and sums in a row between tasks.
+PRODUCTS_AT_ONCE = 4_000_000
+SUMS_PER_ROW = 1024
 
 
 def dated_ratings(ratings: DataFrame) -> DataFrame:
@@ -34,40 +42,147 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     return dated_ratings(ratings).drop("rated_at")
 
 
-def item_similarity(ratings: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
-    """``(item_a, item_b, similarity)`` for every pair item_a < item_b with a common user."""
+class _Tile:
+    """Sums of products for all pairs of two blocks of items, and which pairs had any."""
+
+    def __init__(self, block: int):
+        self.sums, self.met = np.zeros(block * block, dtype=np.int64), np.zeros(block * block, dtype=bool)
+
+    def add(self, cells: np.ndarray, products: np.ndarray) -> None:
+        order = np.argsort(cells, kind="stable")
+        cells = cells[order]
+        starts = np.flatnonzero(np.diff(cells, prepend=-1))
+        self.sums[cells[starts]] += np.add.reduceat(products[order], starts)
+        self.met[cells[starts]] = True
+
+    def take(self) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs met and their sums; the tile is empty afterwards."""
+        cells = np.flatnonzero(self.met)
+        sums = self.sums[cells]
+        self.sums[cells], self.met[cells] = 0, False
+        return cells, sums
+
+
+def _runs(*columns: np.ndarray) -> np.ndarray:
+    """Bounds of the runs of rows that agree in all columns."""
+    new = np.zeros(len(columns[0]) - 1, dtype=bool)
+    for column in columns:
+        new |= column[1:] != column[:-1]
+    return np.concatenate([[0], np.flatnonzero(new) + 1, [len(columns[0])]])
+
+
+def _add_products(tile: _Tile, block: int, user: np.ndarray, code: np.ndarray, rating: np.ndarray, wanted: np.ndarray) -> None:
+    """Add the products of each user's ratings in one tile; rows are sorted by user and item number."""
+    bounds = _runs(user)
+    ends = np.repeat(bounds[1:], np.diff(bounds))
+    partner = np.arange(1, len(user) + 1)  # each item meets the later ones of its user
+    if code.min() // block != code.max() // block:  # or, between two blocks, those of the second block
+        second = code // block == code.max() // block
+        firsts = np.add.reduceat((~second).astype(np.int64), bounds[:-1])
+        partner = np.where(second, ends, np.repeat(bounds[:-1] + firsts, np.diff(bounds)))
+    before = np.concatenate([[0], np.cumsum(ends - partner)])
+    begin = 0
+    while begin < len(user):
+        end = max(begin + 1, int(np.searchsorted(before, before[begin] + PRODUCTS_AT_ONCE, side="right")) - 1)
+        a = np.repeat(np.arange(begin, end), ends[begin:end] - partner[begin:end])
+        b = partner[a] + np.arange(len(a)) - (before[a] - before[begin])
+        keep = wanted[a] | wanted[b]
+        a, b = a[keep], b[keep]
+        if len(a):
+            tile.add(code[a] % block * block + code[b] % block, rating[a] * rating[b])
+        begin = end
+
+
+def _item_products(coded: DataFrame, block: int) -> DataFrame:
+    """``code_a, code_b, dot`` for items with a common user, of which one at least is ``wanted``."""
+    blocks = coded.groupBy("user_id").agg(F.collect_set("block").alias("blocks"), F.bool_or("wanted").alias("any"))
+    slices = coded.agg(F.approx_count_distinct("user_id")).first()[0] // USERS_PER_SLICE + 1
+    tiled = coded.join(blocks.where("any"), "user_id").select(
+        "user_id", "code", "rating", "wanted", "block", F.explode("blocks").alias("other")).select(
+        F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "user_id", "code", "rating", "wanted")
+    kind = "i int, j int, cells binary, sums binary"
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, place, rest = _Tile(block), None, None
+
+        def finished() -> Iterator[pa.RecordBatch]:
+            cells, sums = tile.take()
+            cuts = range(0, len(cells), SUMS_PER_ROW)
+            if len(cells):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([place[0]] * len(cuts), pa.int32()), pa.array([place[1]] * len(cuts), pa.int32()),
+                     pa.array([cells[c : c + SUMS_PER_ROW].astype(np.int32).tobytes() for c in cuts], pa.binary()),
+                     pa.array([sums[c : c + SUMS_PER_ROW].tobytes() for c in cuts], pa.binary())], names=["i", "j", "cells", "sums"])
+
+        def whole_users() -> Iterator[list[np.ndarray]]:
+            nonlocal rest
+            for batch in batches:
+                if batch.num_rows:
+                    columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+                    rest = columns if rest is None else [np.concatenate(x) for x in zip(rest, columns)]
+                    cut = _runs(*rest[:3])[-2]
+                    if cut:
+                        yield [c[:cut] for c in rest]
+                        rest = [c[cut:] for c in rest]
+            if rest is not None:
+                yield rest
+
+        for rows in whole_users():
+            bounds = _runs(rows[0], rows[1])
+            for begin, end in zip(bounds, bounds[1:]):
+                here = int(rows[0][begin]), int(rows[1][begin])
+                if here != place:
+                    yield from finished()
+                    place = here
+                _add_products(tile, block, *(c[begin:end] for c in rows[2:]))
+        yield from finished()
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, place = _Tile(block), None
+
+        def finished() -> Iterator[pa.RecordBatch]:
+            cells, sums = tile.take()
+            for c in range(0, len(cells), 100_000):
+                part = cells[c : c + 100_000]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(place[0] * block + part // block), pa.array(place[1] * block + part % block), pa.array(sums[c : c + 100_000])],
+                    names=["code_a", "code_b", "dot"])
+
+        for batch in batches:
+            for i, j, cells, sums in zip(*(batch.column(c) for c in range(4))):
+                here = i.as_py(), j.as_py()
+                if here != place:
+                    yield from finished()
+                    place = here
+                cells = np.frombuffer(cells.as_buffer(), dtype=np.int32)
+                tile.sums[cells] += np.frombuffer(sums.as_buffer(), dtype=np.int64)
+                tile.met[cells] = True
+        yield from finished()
+
+    users = F.pmod(F.xxhash64("user_id"), F.lit(slices))
+    parts = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partial = tiled.repartition(parts, "i", "j", users).sortWithinPartitions("i", "j", "user_id", "code").mapInArrow(multiply, kind)
+    return partial.repartition(parts, "i", "j").sortWithinPartitions("i", "j").mapInArrow(add, "code_a long, code_b long, dot long")
+
+
+def item_similarity(ratings: DataFrame, chunk: int = ITEMS_PER_BLOCK, wanted: DataFrame | None = None) -> DataFrame:
+    """``(item_a, item_b, similarity)`` for every pair item_a < item_b with a common user.
+
+    ``ratings`` holds one whole number for a user and item. Given a table ``wanted`` of distinct ``item_id``,
+    only pairs with one of these items are returned. Blocks hold ``chunk`` items.
+    """
     norms = ratings.groupBy("item_id").agg(F.sum(F.col("rating") * F.col("rating")).alias("norm2"))
-    sizes = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("k"))
-    chunked = (ratings.join(sizes, "user_id")
-               .withColumn("chunks", F.greatest(F.lit(1), F.ceil(F.col("k") / chunk)).cast("int"))
-               .withColumn("c", F.pmod(F.xxhash64("item_id"), F.col("chunks")).cast("int")))
-    left = chunked.select("user_id", F.col("c").alias("ca"),
-                          F.explode(F.sequence(F.col("c"), F.col("chunks") - 1)).alias("cb"),
-                          F.col("item_id").alias("a"), F.col("rating").alias("ra"))
-    right = chunked.select("user_id", F.explode(F.sequence(F.lit(0), F.col("c"))).alias("ca"),
-                           F.col("c").alias("cb"), F.col("item_id").alias("b"), F.col("rating").alias("rb"))
-    joined = (left.join(right, ["user_id", "ca", "cb"])
-              .where((F.col("ca") < F.col("cb")) | (F.col("a") < F.col("b"))))
-    n_items, min_item, max_item = norms.agg(F.count(F.lit(1)), F.min("item_id"), F.max("item_id")).first()
-    n_parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    product = (F.col("ra") * F.col("rb")).alias("p")
-    if max_item is not None and min_item >= 0 and max_item < (1 << 31):
-        # One 64-bit key per pair keeps the aggregation map fixed-width.  A pair rarely
-        # repeats inside one task, so the rows go straight to their key's partition
-        # instead of through a map-side combine that would only spill.
-        packed = (F.shiftleft(F.least("a", "b"), 32) + F.greatest("a", "b")).alias("pk")
-        dots = (joined.select(packed, product).repartition(n_parts, "pk")
-                .groupBy("pk").agg(F.sum("p").alias("dot"))
-                .select(F.shiftright("pk", 32).alias("item_a"),
-                        F.col("pk").bitwiseAND(F.lit(0xFFFFFFFF)).alias("item_b"), "dot"))
-    else:
-        dots = (joined.select(F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"), product)
-                .groupBy("item_a", "item_b").agg(F.sum("p").alias("dot")))
-    na = maybe_broadcast(norms.select(F.col("item_id").alias("item_a"), F.col("norm2").alias("na")), n_items)
-    nb = maybe_broadcast(norms.select(F.col("item_id").alias("item_b"), F.col("norm2").alias("nb")), n_items)
-    d2 = F.greatest(F.col("na") + F.col("nb") - 2 * F.col("dot"), F.lit(0))
-    return (dots.join(na, "item_a").join(nb, "item_b")
-            .select("item_a", "item_b", (F.lit(1.0) / (F.lit(1.0) + F.sqrt(d2.cast("double")))).alias("similarity")))
+    norms = norms.withColumn("wanted", F.lit(True)) if wanted is None else norms.join(
+        wanted.select("item_id", F.lit(True).alias("wanted")), "item_id", "left").fillna(False, ["wanted"])
+    items = with_position(norms, [F.col("item_id")], name="code", start=0)
+    n_items = items.count()
+    coded = ratings.join(maybe_broadcast(items.drop("norm2"), n_items), "item_id").select(
+        "user_id", "code", F.col("rating").cast("bigint"), "wanted", F.floor(F.col("code") / chunk).cast("int").alias("block"))
+    a, b = (maybe_broadcast(items.select(F.col("code").alias(f"code_{x}"), F.col("item_id").alias(f"item_{x}"),
+                                         F.col("norm2").alias(f"norm_{x}")), n_items) for x in "ab")
+    d2 = F.greatest(F.col("norm_a") + F.col("norm_b") - 2 * F.col("dot"), F.lit(0))
+    return _item_products(coded, chunk).join(a, "code_a").join(b, "code_b").select(
+        "item_a", "item_b", (F.lit(1.0) / (F.lit(1.0) + F.sqrt(d2.cast("double")))).alias("similarity"))
 
 
 def recommend(ratings: DataFrame, similarity: DataFrame, k: int = 10) -> DataFrame:
@@ -98,6 +213,7 @@ def predict_last_ratings(dated: DataFrame) -> DataFrame:
     known = marked.where(F.col("held").isNull() | (F.col("item_id") != F.col("held")))
     wanted = known.where("held is not null").select("user_id", F.least("item_id", "held").alias("item_a"),
                                                     F.greatest("item_id", "held").alias("item_b"), F.col("rating").alias("r"))
-    near = wanted.join(item_similarity(known.select("user_id", "item_id", "rating")), ["item_a", "item_b"])
+    similar = item_similarity(known.select("user_id", "item_id", "rating"), wanted=held.select("item_id").distinct())
+    near = wanted.join(similar, ["item_a", "item_b"])
     predicted = near.groupBy("user_id").agg((F.sum(F.col("similarity") * F.col("r")) / F.sum("similarity")).alias("prediction"))
     return held.join(predicted, "user_id", "left").select("user_id", "item_id", F.col("rating").cast("int"), "prediction")
