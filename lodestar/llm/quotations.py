@@ -2,7 +2,8 @@
 
 Quoted lines start with ``>``, once for each level. Each quoted passage is normalised and hashed, and
 the hashes are joined to the passages that messages hold as text of their own. What a message
-quotes tells what it answers, and the answers form conversations.
+quotes tells what it answers, and the answers form conversations. Who quotes only some lines of a passage
+is found by these lines, which are hashed as well.
 """
 
 from __future__ import annotations
@@ -57,13 +58,24 @@ def passage_hash(passage: str) -> int:
     return int.from_bytes(hashlib.blake2b(" ".join(passage.casefold().split()).encode(), digest_size=8).digest(), "little", signed=True)
 
 
+def passage_hashes(passages: list[tuple[int, str]]) -> list[dict]:
+    """Level, hash and length of each passage, and of each line of those with several (``line`` is then true)."""
+    out = {}
+    for level, passage in passages:
+        lines = passage.split("\n")
+        for part, line in [(passage, False), *((x, True) for x in lines if len(lines) > 1)]:
+            found = {"level": level, "line": line, "hash": passage_hash(part), "length": len(part)}
+            out.setdefault((level, line, found["hash"]), found)
+    return list(out.values())
+
+
 def conversations(df: DataFrame, key: str = "message_id", order: str = "sent", text: str = "text", scope: str | None = None) -> DataFrame:
     """One row for each message: ``key, conversation_id, turn, reply_to, text`` (without quotes).
 
     A quoted passage comes from the earliest message (by ``order``, then ``key``) of the same ``scope``, such
     as a mailing list, that holds it as its own. A message answers the source of its least nested, then
-    longest passage with an earlier source; without one it begins a conversation, which bears its
-    key. Turns count from 0 in sending order, so an answer follows what it answers. A null text is
+    longest passage with an earlier source. If no whole passage has one, single lines count, in the same
+    order; without any source it begins a conversation, which bears its key. Turns count from 0 in sending order, so an answer follows what it answers. A null text is
     empty, a null order comes first, and of rows with the same key one is kept. Null keys are ignored.
     """
     spark = df.sparkSession
@@ -75,21 +87,24 @@ def conversations(df: DataFrame, key: str = "message_id", order: str = "sent", t
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parsed = [parse_message(t or "") for t in batch.column(3).to_pylist()]
-            passages = [[{"level": level, "hash": passage_hash(p), "length": len(p)} for level, p in found] for _, found in parsed]
-            kind = pa.list_(pa.struct([("level", pa.int32()), ("hash", pa.int64()), ("length", pa.int32())]))
+            passages = [passage_hashes(found) for _, found in parsed]
+            kind = pa.list_(pa.struct([("level", pa.int32()), ("line", pa.bool_()), ("hash", pa.int64()), ("length", pa.int32())]))
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array([own for own, _ in parsed], pa.string()), pa.array(passages, kind)],
                                              names=["key", "sent", "scope", "own", "passages"])
 
     folder = run_dir(spark, "quotations")
     rows.dropDuplicates(["key"]).mapInArrow(
-        parse, f"key {kinds['key']}, sent {kinds['sent']}, scope string, own string, passages array<struct<level:int,hash:bigint,length:int>>"
+        parse, f"key {kinds['key']}, sent {kinds['sent']}, scope string, own string, passages array<struct<level:int,line:boolean,hash:bigint,length:int>>"
     ).write.parquet(folder)
     messages = spark.read.parquet(folder)
     passages = messages.select("key", "sent", "scope", F.explode("passages").alias("p")).select("key", "sent", "scope", "p.*")
-    sources = passages.where("level = 0").groupBy("scope", "hash").agg(F.min(F.struct("sent", "key")).alias("source"))
-    quoted = passages.where("level > 0").join(sources.where("scope is not null"), ["scope", "hash"]).where(
-        F.col("source") < F.struct("sent", "key"))
-    links = quoted.groupBy("key").agg(F.min(F.struct("level", (-F.col("length")).alias("length"), "source")).alias("best")).select(
+    sender = F.struct("sent", "key")
+    sources = passages.where("level = 0").groupBy("scope", "hash").agg(F.min(F.when(~F.col("line"), sender)).alias("whole"),
+                                                                       F.min(sender).alias("part"))
+    whole = F.coalesce(~F.col("line") & (F.col("whole") < sender), F.lit(False))
+    quoted = passages.where("level > 0").join(sources.where("scope is not null"), ["scope", "hash"]).withColumns(
+        {"source": F.when(whole, F.col("whole")).otherwise(F.col("part")), "partial": ~whole}).where(F.col("source") < sender)
+    links = quoted.groupBy("key").agg(F.min(F.struct("partial", "level", (-F.col("length")).alias("length"), "source")).alias("best")).select(
         "key", F.col("best.source.key").alias("reply_to"))
     # Follow the answers to their beginning, twice as far each time.
     ahead = links.select("key", F.col("reply_to").alias("root")).checkpoint()

@@ -277,6 +277,16 @@ def test_quotes_link_answers_and_disappear(spark):
         5: (5, 0, None, ""), 6: (6, 0, None, "Too early to quote this"), 7: (1, 3, 1, "Which one?")}
 
 
+def test_quoted_lines_of_a_longer_passage_find_it(spark):
+    """A made-up thread: a whole passage counts before single lines, though it is nested deeper and came later."""
+    thread = [(1, "First line\nSecond line\nThird line"), (2, "> Second line\nWhy?"), (3, "> Third line\n> Never written\nWhat?"),
+              (4, "Something whole"), (5, "> First line\n>> something  WHOLE\nBoth."), (6, "Second line"), (7, "> Second line\nAgain")]
+    df = spark.createDataFrame([(k, k, t) for k, t in thread], "message_id long, sent long, text string")
+    rows = {r["message_id"]: (r["reply_to"], r["text"]) for r in quotations.conversations(df).collect()}
+    assert rows == {1: (None, thread[0][1]), 2: (1, "Why?"), 3: (1, "What?"), 4: (None, "Something whole"), 5: (4, "Both."),
+                    6: (None, "Second line"), 7: (6, "Again")}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = docs_of(spark, []).withColumn("lang", F.lit("en"))
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
