@@ -319,8 +319,11 @@ def archived_pages_query(spark: SparkSession, folder: str) -> DataFrame:
                 [batch.column(0), pa.array([len(p) for p in payloads], pa.int64()), pa.array([payload_digest(p) for p in payloads], pa.string())],
                 names=["page_id", "payload_bytes", "payload_digest"])
 
-    responses = read_archives(spark, path).where("record_type = 'response'").select(page("record_id").alias("page_id"), "payload").mapInArrow(
-        measure, "page_id long, payload_bytes long, payload_digest string")
+    # Written, so that the payloads are inflated and hashed once, though revisits need their sizes too.
+    measured = run_dir(spark, "archived-payloads")
+    read_archives(spark, path).where("record_type = 'response'").select(page("record_id").alias("page_id"), "payload").mapInArrow(
+        measure, "page_id long, payload_bytes long, payload_digest string").write.parquet(measured)
+    responses = spark.read.parquet(measured)
     revisits = read_archives(spark, path, payload=False).where("record_type = 'revisit'").select(
         page("record_id").alias("page_id"), F.substring_index("payload_digest", ":", -1).alias("payload_digest"), page("refers_to").alias("refers_to"))
     sizes = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes")
