@@ -106,14 +106,14 @@ def conversations(df: DataFrame, key: str = "message_id", order: str = "sent", t
         {"source": F.when(whole, F.col("whole")).otherwise(F.col("part")), "partial": ~whole}).where(F.col("source") < sender)
     links = quoted.groupBy("key").agg(F.min(F.struct("partial", "level", (-F.col("length")).alias("length"), "source")).alias("best")).select(
         "key", F.col("best.source.key").alias("reply_to"))
-    # Follow the answers to their beginning, twice as far each time.
-    ahead = links.select("key", F.col("reply_to").alias("root")).checkpoint()
-    while True:
-        further = ahead.select(F.col("key").alias("root"), F.col("root").alias("next"))
-        moved = ahead.join(further, "root", "left").select("key", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")).checkpoint()
-        ahead = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            break
+    # Follow the answers to their beginning, twice as far each time; those that have arrived stay out of the joins.
+    ahead = links.select("key", F.col("reply_to").alias("root"), F.lit(False).alias("arrived")).checkpoint()
+    while not ahead.where("not arrived").isEmpty():
+        further = ahead.select(F.col("key").alias("root"), F.col("root").alias("next"), F.col("arrived").alias("next_arrived"))
+        moved = ahead.where("not arrived").join(further, "root", "left").select(
+            "key", F.coalesce("next", "root").alias("root"), F.coalesce("next_arrived", F.lit(True)).alias("arrived"))
+        ahead = ahead.where("arrived").unionByName(moved).coalesce(int(spark.conf.get("spark.sql.shuffle.partitions"))).checkpoint()
+    ahead = ahead.drop("arrived")
     joined = messages.select("key", "sent", "own").join(links, "key", "left").join(ahead, "key", "left").withColumn(
         "root", F.coalesce("root", "key"))
     placed = with_position(joined, [F.col("root"), F.col("sent"), F.col("key")], name="place", start=0)
