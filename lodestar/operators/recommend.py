@@ -28,6 +28,9 @@ USERS_PER_SLICE = 1_000_000
 #: Products that are added up at a time, and sums in a row between tasks.
 PRODUCTS_AT_ONCE = 4_000_000
 SUMS_PER_ROW = 1024
+#: Similarities that a task holds while it scores candidates, and steps of a score that still count as different.
+CELLS_PER_BLOCK = 16_000_000
+SCORE_STEPS = 1e9
 
 
 def dated_ratings(ratings: DataFrame) -> DataFrame:
@@ -185,18 +188,110 @@ def item_similarity(ratings: DataFrame, chunk: int = ITEMS_PER_BLOCK, wanted: Da
         "item_a", "item_b", (F.lit(1.0) / (F.lit(1.0) + F.sqrt(d2.cast("double")))).alias("similarity"))
 
 
-def recommend(ratings: DataFrame, similarity: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` unrated items per user by ``sum(sim * rating) / sum(sim)`` over the user's rated neighbours."""
-    both = similarity.select(F.inline(F.array(
-        F.struct(F.col("item_a").alias("item_id"), F.col("item_b").alias("cand"), "similarity"),
-        F.struct(F.col("item_b").alias("item_id"), F.col("item_a").alias("cand"), "similarity"))))
-    scored = (ratings.join(both, "item_id")
-              .groupBy("user_id", F.col("cand").alias("item_id"))
-              .agg((F.sum(F.col("similarity") * F.col("rating")) / F.sum("similarity")).alias("score")))
-    unrated = scored.join(ratings.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+def _by_candidate(similarity: DataFrame, width: int, slices: int, kind: str) -> DataFrame:
+    """Similarities of numbered items as rows of ``block, slice, user_id, places, numbers``, one copy for each slice of users.
+
+    A block holds ``width`` candidates. A place is an item's number times ``width`` plus the candidate's place in its block.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _larger(batches, SUMS_PER_ROW * 1024):
+            a, b, near = (np.asarray(c) for c in batch.columns)
+            item, candidate, near = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([near, near])
+            block = candidate // width
+            order = np.argsort(block, kind="stable")
+            block, places, near = block[order], (item * width + candidate % width)[order], near[order]
+            bounds = _runs(block)
+            cuts = np.concatenate([np.arange(begin, end, SUMS_PER_ROW) for begin, end in zip(bounds, bounds[1:])])
+            offsets = pa.array(np.append(cuts, len(block)), pa.int32())
+            for part in range(slices):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(block[cuts], pa.int32()), pa.array(np.full(len(cuts), part), pa.int32()), pa.nulls(len(cuts), pa.int64()),
+                     pa.ListArray.from_arrays(offsets, pa.array(places, pa.int64())), pa.ListArray.from_arrays(offsets, pa.array(near))],
+                    names=["block", "slice", "user_id", "places", "numbers"])
+
+    return similarity.mapInArrow(pack, kind)
+
+
+def _larger(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``rows``, except for the last."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if sum(b.num_rows for b in held):
+        yield pa.concat_batches(held)
+
+
+def _best_in_block(near: np.ndarray, codes: np.ndarray, ratings: np.ndarray, first: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """A user's ``k`` best unrated candidates of one block and their scores; ``near`` has a row per item, a column per candidate."""
+    sums = np.zeros((2, near.shape[1]))
+    for c in range(0, len(codes), SUMS_PER_ROW):
+        some = ratings[c : c + SUMS_PER_ROW]
+        sums += np.stack([some, np.ones(len(some))]) @ near[codes[c : c + SUMS_PER_ROW]]
+    sums[1, codes[(codes >= first) & (codes < first + near.shape[1])] - first] = 0  # rated already
+    found = np.flatnonzero(sums[1])
+    score = sums[0, found] / sums[1, found]
+    if len(found) > k:
+        order = np.rint(score * SCORE_STEPS)
+        least = np.partition(order, len(found) - k)[len(found) - k]
+        top = np.flatnonzero(order >= least)
+        top = top[np.argsort(-order[top], kind="stable")[:k]]
+        found, score = found[top], score[top]
+    return found + first, score
+
+
+def recommend(ratings: DataFrame, similarity: DataFrame, k: int = 10, cells: int = CELLS_PER_BLOCK) -> DataFrame:
+    """Top ``k`` unrated items per user by ``sum(sim * rating) / sum(sim)`` over the user's rated neighbours.
+
+    Candidates are cut into blocks, so that a block's similarities to all items fill at most ``cells`` numbers. Each user's
+    ratings meet one block after another, and only the ``k`` best of every block are shuffled, not a score for every pair of
+    user and item.
+    """
+    spark = ratings.sparkSession
+    items = with_position(ratings.select("item_id").distinct(), [F.col("item_id")], name="code", start=0)
+    n_items = items.count()
+    width = max(1, min(n_items, cells // max(1, n_items)))
+    slices = ratings.agg(F.approx_count_distinct("user_id")).first()[0] // USERS_PER_SLICE + 1
+    a, b = (maybe_broadcast(items.select(F.col("code").alias(f"code_{x}"), F.col("item_id").alias(f"item_{x}")), n_items) for x in "ab")
+    kind = "block int, slice int, user_id long, places array<long>, numbers array<double>"
+    near = _by_candidate(similarity.join(a, "item_a").join(b, "item_b").select("code_a", "code_b", "similarity"), width, slices, kind)
+    rated = ratings.join(maybe_broadcast(items, n_items), "item_id").groupBy("user_id").agg(
+        F.collect_list(F.struct("code", F.col("rating").cast("double").alias("rating"))).alias("rated"))
+    users = rated.select(F.explode(F.sequence(F.lit(0), F.lit(max(0, n_items - 1) // width))).alias("block"),
+                         F.pmod(F.xxhash64("user_id"), F.lit(slices)).cast("int").alias("slice"), "user_id",
+                         F.col("rated.code").alias("places"), F.col("rated.rating").alias("numbers"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, place = np.zeros((n_items, width)), None
+        for batch in batches:
+            block, part = (np.asarray(c) for c in batch.columns[:2])
+            is_user, bounds = np.asarray(batch.column(2).is_valid()), np.asarray(batch.column(3).offsets)
+            places, numbers = (np.asarray(c.values) for c in batch.columns[3:])
+            who, best = [], []
+            for row in range(batch.num_rows):
+                if place != (block[row], part[row]):
+                    place = block[row], part[row]
+                    table[:] = 0
+                here = slice(bounds[row], bounds[row + 1])
+                if is_user[row]:
+                    best.append(_best_in_block(table, places[here], numbers[here], int(block[row]) * width, k))
+                    who.append(np.full(len(best[-1][0]), row))
+                else:
+                    table.reshape(-1)[places[here]] = numbers[here]
+            if who:
+                found, scores = (np.concatenate(c) for c in zip(*best))
+                yield pa.RecordBatch.from_arrays([batch.column(2).take(pa.array(np.concatenate(who))), pa.array(found), pa.array(scores)],
+                                                 names=["user_id", "code", "score"])
+
+    # The similarities of a block, which have no user, come before its users.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    scored = near.unionByName(users).repartition(parts, "block", "slice").sortWithinPartitions(
+        "block", "slice", F.asc_nulls_first("user_id")).mapInArrow(score, "user_id long, code long, score double")
     # Scores equal up to summation noise are ties, broken by item id.
-    top = top_k_per_group(unrated, ["user_id"], [F.desc(F.round("score", 9)), F.asc("item_id")], k, "rank")
-    return top.select("user_id", F.col("rank").cast("int"), "item_id", "score")
+    top = top_k_per_group(scored, ["user_id"], [F.desc(F.rint(F.col("score") * SCORE_STEPS)), F.asc("code")], k, "rank")
+    return top.join(maybe_broadcast(items, n_items), "code").select("user_id", F.col("rank").cast("int"), "item_id", "score")
 
 
 def predict_last_ratings(dated: DataFrame) -> DataFrame:

@@ -35,3 +35,23 @@ def test_similarity_equals_plain_vectors(spark, monkeypatch, chunk, users_per_sl
 
 def test_no_ratings_give_no_pairs(spark):
     assert item_similarity(spark.createDataFrame([], "user_id long, item_id long, rating long")).count() == 0
+
+
+@pytest.mark.parametrize("cells, users_per_slice", [(16_000_000, 1_000_000), (60, 3), (1, 2)])
+def test_recommendations_equal_plain_scores(spark, monkeypatch, cells, users_per_slice):
+    """However candidates and users are cut, and no row per pair of user and candidate is shuffled."""
+    monkeypatch.setattr(recommend, "USERS_PER_SLICE", users_per_slice)
+    rows = [(u, i * 10_000_000_000, (u * 7 + i * i) % 5 + 1) for u in range(12) for i in range(20) if (u * i + u) % 5 == 1 or u == i]
+    near = {pair: s for (a, b), s in plain_similarity(rows).items() for pair in ((a, b), (b, a))}
+    expected = {}
+    for user in range(12):
+        mine = {i: r for u, i, r in rows if u == user}
+        scores = []
+        for i in {i for _, i, _ in rows} - set(mine):
+            known = [(near[i, j], r) for j, r in mine.items() if (i, j) in near]
+            if known:
+                scores.append((-round(sum(s * r for s, r in known) / sum(s for s, _ in known), 9), i))
+        expected |= {(user, n + 1): (i, pytest.approx(-score)) for n, (score, i) in enumerate(sorted(scores)[:3])}
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating long")
+    found = recommend.recommend(ratings, item_similarity(ratings), 3, cells)
+    assert {(r["user_id"], r["rank"]): (r["item_id"], r["score"]) for r in found.collect()} == expected
