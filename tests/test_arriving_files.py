@@ -39,3 +39,12 @@ def test_online_models_over_several_files(spark, tmp_path, small, query):
     whole, parts = (rows_of_spark(query(spark, folder), 4) for folder in (small, cut(spark, tmp_path, "sf0.001", "point_lines")))
     assert len(whole) > 0
     assert_same_rows(parts, whole, query.__name__)
+
+
+def test_replays_take_as_many_batches_whatever_their_files(spark, tmp_path):
+    from lodestar.sources.replay import read_replay, stage_batches
+    from lodestar.streaming.wordcount import running_counts
+    words = spark.range(0, 400, 1, 8).selectExpr("timestamp_seconds(id * 7 % 400) as at", "concat('w', id % 3) as word")
+    at_a_time = stage_batches(words, "at", str(tmp_path / "input"), 4)
+    progress = running_counts(read_replay(spark, str(tmp_path / "input"), words.schema, at_a_time), str(tmp_path), str(tmp_path / "checkpoint"))
+    assert at_a_time == 8 and len([p for p in progress if p["numInputRows"]]) == 4
