@@ -23,10 +23,14 @@ def _sq_dist(features: Column, centre: list[float]) -> Column:
                                        for i, c in enumerate(centre)])
 
 
+def distances(features: Column, centres: list[list[float]]) -> Column:
+    """Squared distance ``d`` to each centre with its index ``j``, as an array expression."""
+    return F.array(*[F.struct(_sq_dist(features, c).alias("d"), F.lit(j).alias("j")) for j, c in enumerate(centres)])
+
+
 def nearest(features: Column, centres: list[list[float]]) -> Column:
     """Index of the nearest centre (lowest index on ties), as a column expression."""
-    dists = F.array(*[F.struct(_sq_dist(features, c).alias("d"), F.lit(j).alias("j")) for j, c in enumerate(centres)])
-    return F.array_min(dists)["j"]
+    return F.array_min(distances(features, centres))["j"]
 
 
 def cluster_means(assigned: DataFrame, dim: int) -> dict[int, list[float]]:

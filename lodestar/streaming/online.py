@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from lodestar.operators.clustering import nearest
+from lodestar.operators.clustering import distances
 from lodestar.plans.points import DIM, parse_points
 from lodestar.session import run_dir
 from lodestar.sources.replay import read_replay, replay
@@ -146,6 +146,9 @@ def stream_linear_regression_query(spark: SparkSession, folder: str) -> DataFram
 
 KMEANS_K = 2
 KMEANS_SEED = 0
+#: Training files in the first aggregation of a batch, and the share of points that count as close to two centres.
+FILES_AHEAD = 8
+CLOSE_SHARE = 0.02
 
 
 def initial_centres(k: int, dim: int, seed: int = KMEANS_SEED) -> tuple[np.ndarray, np.ndarray]:
@@ -184,10 +187,56 @@ def _nearest_in(features, centres_col):
     return F.array_min(dist)["j"]
 
 
+class _FileSums:
+    """Sums and counts per cluster of training files, for centres that move from file to file.
+
+    One aggregation covers many files. It assigns points to the centres as they are then, and hands back those nearly as close
+    to a second centre. While no centre has moved by half that margin, only these few can have changed their cluster.
+    """
+
+    def __init__(self, points: DataFrame, k: int, dim: int):
+        self.points, self.k, self.dim = points, k, dim
+        self.first, self.end, self.ahead, self.margin, self.reference, self.rows = 0, 0, FILES_AHEAD, 0.0, None, {}
+
+    def _aggregate(self, first: int, centres: np.ndarray) -> None:
+        if self.reference is not None:
+            self.ahead = 2 * (first - self.first)
+        self.first, self.end, self.reference = first, first + self.ahead, centres
+        two = F.slice(F.array_sort(distances(F.col("features"), centres.tolist())), 1, 2)
+        gap = F.sqrt(F.try_element_at("two", F.lit(2))["d"]) - F.sqrt(F.col("two")[0]["d"])
+        placed = self.points.where(F.col("nth").between(first, self.end - 1)).withColumn("two", two).select(
+            "nth", "features", F.col("two")[0]["j"].alias("c"), F.coalesce(gap, F.lit(math.inf)).alias("gap"))
+        self.margin = placed.agg(F.percentile_approx("gap", CLOSE_SHARE)).first()[0] or 0.0
+        close = F.col("gap") < self.margin
+        found = placed.groupBy("nth", "c").agg(
+            F.count_if(~close).alias("m"), F.collect_list(F.when(close, F.col("features"))).alias("close"),
+            *[F.coalesce(F.sum(F.when(~close, F.col("features")[i])), F.lit(0.0)).alias(f"s{i}") for i in range(self.dim)]).collect()
+        self.rows = {}
+        for r in found:
+            self.rows.setdefault(r["nth"], []).append(r)
+
+    def of(self, nth: int, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sums and counts of the ``nth`` training file's points under ``centres``; files are asked for in order."""
+        moved = math.inf if nth >= self.end else float(np.sqrt(((centres - self.reference) ** 2).sum(1)).max())
+        rounding = 1e-9 * (1 + float(np.abs(centres).max()))
+        if moved != 0 and not 2 * moved < self.margin - rounding:
+            self._aggregate(nth, centres)
+        sums, counts = np.zeros((self.k, self.dim)), np.zeros(self.k)
+        for r in self.rows.get(nth, []):
+            counts[r["c"]] += r["m"]
+            sums[r["c"]] += [r[f"s{i}"] for i in range(self.dim)]
+            if r["close"]:
+                x = np.array(r["close"], dtype=float)
+                near = np.argmin(sum((x[:, None, i] - centres[None, :, i]) ** 2 for i in range(self.dim)), axis=1)
+                np.add.at(sums, near, x)
+                np.add.at(counts, near, 1)
+        return sums, counts
+
+
 def kmeans_writer(out: str, k: int = KMEANS_K, dim: int = DIM, seed: int = KMEANS_SEED):
-    """``foreachBatch`` body: per training file (in arrival order) one aggregation of
-    per-cluster sums and counts under the current centres; test files are labelled with
-    the centres they saw.  Centres and weights are stored per batch id."""
+    """``foreachBatch`` body: update on the per-cluster sums and counts of each training file (in
+    arrival order) under the current centres; test files are labelled with the centres they saw.
+    Centres and weights are stored per batch id."""
     store = f"{out}/centres"
     schema = "seq int, centres array<array<double>>, weights array<double>"
 
@@ -204,22 +253,18 @@ def kmeans_writer(out: str, k: int = KMEANS_K, dim: int = DIM, seed: int = KMEAN
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         points = parse_points(batch).where("valid").cache()
-        files = points.select("file_name", "arrived_at", "stream").distinct().collect()
+        files = sorted(points.select("file_name", "arrived_at", "stream").distinct().collect(), key=lambda r: (r["arrived_at"], r["file_name"], r["stream"]))
+        training = [f for f in files if f["stream"] != "test"]
+        numbers = spark.createDataFrame([(*f, nth) for nth, f in enumerate(training)], "file_name string, arrived_at timestamp, stream string, nth int")
+        file_sums = _FileSums(points.join(F.broadcast(numbers), ["file_name", "arrived_at", "stream"]).select("nth", "features"), k, dim)
         centres, weights = previous(spark, batch_id)
-        history, seen = [], []
-        for seq, f in enumerate(sorted(files, key=lambda r: (r["arrived_at"], r["file_name"], r["stream"]))):
+        history, seen, nth = [], [], 0
+        for seq, f in enumerate(files):
             if f["stream"] == "test":
                 seen.append((f["file_name"], f["arrived_at"], centres.tolist()))
             else:
-                mine = points.where((F.col("file_name") == f["file_name"]) & (F.col("arrived_at") == F.lit(f["arrived_at"])) & (F.col("stream") == f["stream"]))
-                stats = (mine.withColumn("c", nearest(F.col("features"), centres.tolist()))
-                         .groupBy("c").agg(F.count(F.lit(1)).alias("m"),
-                                           *[F.sum(F.col("features")[i]).alias(f"s{i}") for i in range(dim)]).collect())
-                sums, counts = np.zeros((k, dim)), np.zeros(k)
-                for r in stats:
-                    counts[r["c"]] = r["m"]
-                    sums[r["c"]] = [r[f"s{i}"] for i in range(dim)]
-                centres, weights = kmeans_step(centres, weights, sums, counts)
+                centres, weights = kmeans_step(centres, weights, *file_sums.of(nth, centres))
+                nth += 1
             history.append((seq, centres.tolist(), weights.tolist()))
         spark.createDataFrame(history, schema).coalesce(1).write.mode("overwrite").parquet(batch_folder(store, batch_id))
         seen_df = spark.createDataFrame(seen, "file_name string, arrived_at timestamp, centres array<array<double>>")
