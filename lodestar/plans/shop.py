@@ -30,6 +30,7 @@ from lodestar.tables import read_table
 
 TOP_K = 20
 MIN_ITEMSET_COUNT = 10
+BASKETS_PER_PART = 20_000
 
 
 def order_lines(log: DataFrame) -> DataFrame:
@@ -161,7 +162,9 @@ def frequent_itemsets(baskets: DataFrame, min_count: int = MIN_ITEMSET_COUNT) ->
         return baskets.sparkSession.createDataFrame([], "items array<string>, freq bigint")
     # FP-growth keeps sets with freq >= ceil(minSupport * total); the half keeps the bound exact.
     support = min(1.0, (min_count - 0.5) / total)
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(baskets)
+    # A task holds the trees of its baskets, then those of its group of products: more baskets make more and not larger trees.
+    parts = max(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BASKETS_PER_PART + 1)
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0, numPartitions=parts).fit(baskets.repartition(parts))
     return (model.freqItemsets.where(F.col("freq") >= min_count)
             .select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint")))
 
