@@ -1,22 +1,22 @@
 """Online clustering covers many training files with one aggregation."""
 
-from compare import rows_of_spark
+import numpy as np
 
 from lodestar.streaming import online
 
 
-def test_online_clusters_take_fewer_jobs_than_files(spark, tmp_path, monkeypatch):
-    """Many files share one aggregation, and the labels are those of one aggregation per file."""
+def test_online_clusters_take_fewer_jobs_than_files(spark, monkeypatch):
+    """Centres move a little from file to file; sums are those of every point assigned by itself."""
     asked = []
     aggregate = online._FileSums._aggregate
     monkeypatch.setattr(online._FileSums, "_aggregate", lambda self, first, centres: (asked.append(first), aggregate(self, first, centres)))
-    lines = spark.createDataFrame(
-        [("train" if f % 10 else "test", f"f{f:03}", n, f"1,{(n % 5) * 10 + (f * 7 + n) % 9} {(n * f) % 5} {n % 3}") for f in range(150) for n in range(20)],
-        "stream string, file_name string, line_no long, line string").selectExpr("*", "timestamp_seconds(int(substr(file_name, 2))) as arrived_at")
-    found = online.stream_kmeans(lines, str(tmp_path / "together"), 5)
-    few, labels = len(asked), sorted(rows_of_spark(found))
-    monkeypatch.setattr(online, "CLOSE_SHARE", 0.0)  # any move of a centre then asks again
-    monkeypatch.setattr(online, "FILES_AHEAD", 1)
-    asked.clear()
-    assert labels == sorted(rows_of_spark(online.stream_kmeans(lines, str(tmp_path / "alone"), 5))) and len(labels) == 300
-    assert few < len(asked) / 2
+    points = np.random.default_rng(1).normal(size=(8, 50, 3))
+    rows = [(f, x.tolist()) for f in range(8) for x in points[f]]
+    sums = online._FileSums(spark.createDataFrame(rows, "nth int, features array<double>").coalesce(2), 2, 3)
+    for f in range(8):
+        centres = np.array([[-1.0, 0, 0], [1.0 + f / 1000, 0, 0]])
+        near = ((points[f][:, None] - centres) ** 2).sum(2).argmin(1)
+        total, counts = sums.of(f, centres)
+        assert counts.tolist() == [(near == j).sum() for j in range(2)]
+        assert np.allclose(total, [points[f][near == j].sum(0) for j in range(2)])
+    assert len(asked) < 8
