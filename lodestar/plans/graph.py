@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import graph as g
-from lodestar.operators.ordering import top_k_per_group
+from lodestar.operators.suggestions import most_shared_follows
 from lodestar.session import ensure_checkpoint_dir
 from lodestar.tables import read_table
 
@@ -99,12 +99,8 @@ USER_INFLUENCE_SQL = ("SELECT p.member_id, p.username, p.rank, t.triangles FROM
 
 def follow_suggestions(follows: DataFrame, members: DataFrame, k: int = 10) -> DataFrame:
     """Per member the ``k`` accounts not yet followed that most of those they follow also follow."""
-    edges = g.simple_directed_edges(follows)
-    ids = members.select("member_id")
     # Pairs can only start and end at members; the account between them needs no member row.
-    new = (g.shared_follows(edges).join(edges.toDF("u", "v"), ["u", "v"], "left_anti")
-           .join(ids.toDF("u"), "u", "left_semi").join(members.toDF("v", "suggested_username"), "v"))
-    top = top_k_per_group(new, ["u"], [F.desc("common"), F.asc("v")], k, "position")
+    top = most_shared_follows(g.simple_directed_edges(follows), members, k).join(members.toDF("v", "suggested_username"), "v")
     return top.select(F.col("u").alias("member_id"), F.col("position").cast("int"), F.col("v").alias("suggested_id"),
                       "suggested_username", "common")
 
