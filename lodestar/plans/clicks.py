@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lodestar.functions.text import clamp_negative, composite_key
 from lodestar.operators.features import category_codes, split_side
 from lodestar.operators.ordering import DEFAULT_BROADCAST_ROWS
-from lodestar.session import run_dir
+from lodestar.session import ensure_checkpoint_dir, run_dir
 from lodestar.tables import read_table
 
 CATEGORICAL = ["site_id", "site_domain", "site_category", "app_id", "app_domain", "app_category",
@@ -120,11 +120,14 @@ def train_click_model(imps: DataFrame):
 
     Returns (model, dictionary, train_ids, test_ids) with the sides as id tables.
     """
-    sided = imps.withColumn("side", split_side("id", TRAIN_SHARE, SPLIT_SEED))
+    ensure_checkpoint_dir(imps.sparkSession)
+    # Copies are dropped and codes looked up once, however often the training reads its rows.
+    sided = imps.withColumn("side", split_side("id", TRAIN_SHARE, SPLIT_SEED)).checkpoint(eager=True)
     train = sided.where(F.col("side") == "train").drop("side")
     test = sided.where(F.col("side") == "test").drop("side")
     dictionary = category_dictionary(train)
-    model = classifier().fit(_as_vectors(feature_vectors(encode(train, dictionary))))
+    features = _as_vectors(feature_vectors(encode(train, dictionary))).select("label", "vec").checkpoint(eager=True)
+    model = classifier().fit(features)
     return model, dictionary, train, test
 
 

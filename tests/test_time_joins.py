@@ -89,3 +89,12 @@ def test_items_after_views_equal_every_pair_of_view_and_item(spark):
         mine = [(when, amount) for when, amount in items if t <= when <= t + 3600]
         expected[n] = (len(mine), sum(amount for _, amount in mine), at(min(mine)[0]) if mine else None)
     assert found == expected
+
+
+def test_click_training_reads_finished_features(spark, small, monkeypatch):
+    """The trees pass over their input many times, so codes must not be looked up again in each pass."""
+    seen = []
+    monkeypatch.setattr(clicks, "classifier", lambda: type("Trees", (), {"fit": lambda self, features: seen.append(features)})())
+    clicks.train_click_model(clicks.distinct_impressions(read_table(spark, small, "ad_impressions")))
+    plan = seen[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan and seen[0].count() > 0
