@@ -49,10 +49,8 @@ def parse_orders(orders: DataFrame) -> DataFrame:
     tokens = split_dropping_trailing(F.coalesce(field_value("line", "plist"), F.lit("")), ",")
     orders = orders.withColumn("tokens", tokens)
     n = F.size("tokens")
-    numbers_ok = F.forall(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: (i % 3 == 0) | is_int32(F.get(F.col("tokens"), i)),
-    )
+    # A filter on the reason may split the text again wherever it names the tokens, so no lambda does.
+    numbers_ok = F.forall(F.transform("tokens", lambda token, i: (i % 3 == 0) | is_int32(token)), lambda ok: ok)
     reason = (F.when(n == 0, F.lit("empty"))
               .when(n % 3 != 0, F.lit("ragged"))
               .when(~numbers_ok, F.lit("not_integer")))
@@ -146,8 +144,7 @@ def order_log_quarantine_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_baskets(log: DataFrame) -> DataFrame:
     """One basket per valid order line: its distinct product ids."""
-    n_items = (F.size("tokens") / 3).cast("int")
-    products = F.transform(F.sequence(F.lit(0), n_items - 1), lambda j: F.get(F.col("tokens"), j * 3))
+    products = F.filter("tokens", lambda token, i: i % 3 == 0)
     return (order_lines(log).where(F.col("reason").isNull())
             .select("log_file", "line_no", F.array_sort(F.array_distinct(products)).alias("items")))
 

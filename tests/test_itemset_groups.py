@@ -16,3 +16,12 @@ def test_more_groups_find_the_same_sets(spark, monkeypatch):
                       sorted((r["product_id"], r["position"], tuple(r["items"])) for r in shop.itemsets_top3(sets).collect())))
     assert found[0] == found[1] and found[0][0] and found[0][1]
     assert groups[1] == baskets.count() // 10 + 1 > groups[0]
+
+
+def test_no_order_line_is_split_again_for_each_of_its_items(spark):
+    """Orders of many items would take time by the square of their length."""
+    items = ",".join(f"p{i},{i},1" for i in (3, 1, 2, 1)) + ",,"
+    log = spark.createDataFrame([("log", 1, f"act=order;plist={items}"), ("log", 2, "act=order;plist=p1,x,1")], "log_file string, line_no long, line string")
+    baskets = shop.order_baskets(log)
+    assert [r["items"] for r in baskets.collect()] == [["p1", "p2", "p3"]]
+    assert "get(" not in baskets._jdf.queryExecution().optimizedPlan().toString()
