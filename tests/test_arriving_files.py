@@ -48,3 +48,18 @@ def test_replays_take_as_many_batches_whatever_their_files(spark, tmp_path):
     at_a_time = stage_batches(words, "at", str(tmp_path / "input"), 4)
     progress = running_counts(read_replay(spark, str(tmp_path / "input"), words.schema, at_a_time), str(tmp_path), str(tmp_path / "checkpoint"))
     assert at_a_time == 8 and len([p for p in progress if p["numInputRows"]]) == 4
+
+
+def test_replay_of_a_single_file_is_read_by_all_cores(spark, tmp_path):
+    from lodestar.sources.replay import stage_batches
+    cores = spark.sparkContext.defaultParallelism
+    words = spark.range(0, 4000, 1, 1).selectExpr("timestamp_seconds(id * 7 % 4000) as at", "id")
+    assert stage_batches(words, "at", str(tmp_path / "input"), 4) == cores
+    assert sorted(r.id for r in spark.read.parquet(str(tmp_path / "input")).collect()) == list(range(4000))
+
+
+def test_a_cluster_keeps_no_more_state_partitions_than_cores():
+    from types import SimpleNamespace
+    from lodestar.streaming.sinks import state_partitions
+    context = SimpleNamespace(master="spark://made-up-for-this-test:7077", defaultParallelism=12)
+    assert state_partitions(SimpleNamespace(conf={"spark.sql.shuffle.partitions": "200"}, sparkContext=context)) == 12
