@@ -52,11 +52,8 @@ class _Tile:
         self.sums, self.met = np.zeros(block * block, dtype=np.int64), np.zeros(block * block, dtype=bool)
 
     def add(self, cells: np.ndarray, products: np.ndarray) -> None:
-        order = np.argsort(cells, kind="stable")
-        cells = cells[order]
-        starts = np.flatnonzero(np.diff(cells, prepend=-1))
-        self.sums[cells[starts]] += np.add.reduceat(products[order], starts)
-        self.met[cells[starts]] = True
+        np.add.at(self.sums, cells, products)
+        self.met[cells] = True
 
     def take(self) -> tuple[np.ndarray, np.ndarray]:
         """The pairs met and their sums; the tile is empty afterwards."""

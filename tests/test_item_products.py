@@ -55,3 +55,20 @@ def test_recommendations_equal_plain_scores(spark, monkeypatch, cells, users_per
     ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating long")
     found = recommend.recommend(ratings, item_similarity(ratings), 3, cells)
     assert {(r["user_id"], r["rank"]): (r["item_id"], r["score"]) for r in found.collect()} == expected
+
+
+def test_products_are_added_up_without_sorting_them():
+    import time
+
+    import numpy as np
+
+    from lodestar.operators.recommend import _Tile
+    cells, products = np.random.default_rng(1).integers(0, 1 << 20, 2_000_000), np.ones(2_000_000, dtype=np.int64)
+    tile, times = _Tile(1024), []
+    for work in (lambda: tile.add(cells, products), lambda: np.argsort(cells, kind="stable")):
+        begin = time.perf_counter()
+        work()
+        times.append(time.perf_counter() - begin)
+    found, sums = tile.take()
+    assert sums.sum() == 2_000_000 and list(found) == sorted(set(cells.tolist()))
+    assert times[0] < times[1]
