@@ -2,17 +2,17 @@
 
 Ten categorical fields (positions 5 to 14 of an impression) share one code space:
 every distinct (position, value) gets a consecutive code ordered by position, then
-value (null first).  Codes are looked up with broadcast joins while the counted
-dictionary fits the bound; beyond it the impression is unpivoted to one row per
-field, values found on more than 0.1% of rows (one device id covers most rows)
-are looked up through a broadcast of their few entries, and only the remaining
-values are shuffle-joined.
+value (null first).  Codes are looked up with broadcast joins, smallest field first,
+while the counted entries fit the bound.  Each field beyond it (device ids and ips
+grow with the table) takes one shuffle join of whole impressions, in which values
+found on more than 0.1% of rows (one device id covers most rows) are spread out.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -32,7 +32,8 @@ FIRST_POSITION = 5
 TRAIN_SHARE = 0.8
 SPLIT_SEED = 42
 MODEL_SEED = 7
-HOT_SHARE = 0.001  # values on more than 0.1% of rows skip the shuffle join (at most 1,000 per field)
+HOT_SHARE = 0.001  # values on more than 0.1% of rows are looked up in a broadcast (at most 1,000 per field)
+SPREAD = 10_000  # places over which the rows of one frequent value are spread
 
 
 def distinct_impressions(df: DataFrame) -> DataFrame:
@@ -47,41 +48,40 @@ def category_dictionary(df: DataFrame) -> DataFrame:
 def encode(df: DataFrame, dictionary: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Replace the categorical fields by their codes; values missing from the dictionary get
     one reserved code (one past the last).  Returns id, click, codes array<double>, nums."""
-    size = dictionary.count()
-    reserved = float(size)
+    counted = {r["position"]: r["count"] for r in dictionary.groupBy("position").count().collect()}
+    reserved = float(sum(counted.values()))
+    sizes = [counted.get(FIRST_POSITION + i, 0) for i in range(len(CATEGORICAL))]
+    by_size = sorted(range(len(CATEGORICAL)), key=sizes.__getitem__)
+    n_small = sum(total <= max_broadcast_rows for total in accumulate(sizes[i] for i in by_size))
+    small, large = by_size[:n_small], by_size[n_small:]
     nums = clamp_negative(F.array(*[F.col(c).cast("double") for c in NUMERIC])).alias("nums")
-    if size <= max_broadcast_rows:
-        out = df
-        for i, c in enumerate(CATEGORICAL):
-            d = F.broadcast(dictionary.where(F.col("position") == FIRST_POSITION + i)
-                            .select(F.col("value").alias(f"_v{i}"), F.col("code").alias(f"_c{i}")))
-            out = out.join(d, out[c].cast("string").eqNullSafe(d[f"_v{i}"]), "left")
-        codes = F.array(*[F.coalesce(F.col(f"_c{i}").cast("double"), F.lit(reserved)) for i in range(len(CATEGORICAL))])
-        return out.select("id", "click", codes.alias("codes"), nums)
-    long = df.select("id", "click", nums, F.inline(F.array(*[
-        F.struct(F.lit(FIRST_POSITION + i).alias("position"), F.col(c).cast("string").alias("value"))
-        for i, c in enumerate(CATEGORICAL)])))
-    d = dictionary.select(F.col("position").alias("_p"), F.col("value").alias("_v"), "code")
-    # Split hot values off the shuffle join: a value on more than HOT_SHARE of the rows
-    # is looked up through a broadcast of its few dictionary entries; the rest shuffle.
-    n_rows = df.count()
-    hot_keys = (long.groupBy("position", "value").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > max(1, int(n_rows * HOT_SHARE))).select("position", "value"))
-    hot_dict = d.join(F.broadcast(hot_keys), (d["_p"] == hot_keys["position"]) & d["_v"].eqNullSafe(hot_keys["value"]))
-    hot_dict = F.broadcast(hot_dict.select("_p", "_v", "code").withColumn("_hot", F.lit(True)))
-    tagged = long.join(hot_dict, (long["position"] == hot_dict["_p"]) & long["value"].eqNullSafe(hot_dict["_v"]), "left")
-    hot_rows = tagged.where(F.col("_hot").isNotNull()).select("id", "click", "nums", "position", "code")
-    cold = tagged.where(F.col("_hot").isNull()).select("id", "click", "nums", "position", "value")
-    cold_rows = cold.join(d, (cold["position"] == d["_p"]) & cold["value"].eqNullSafe(d["_v"]), "left") \
-        .select("id", "click", "nums", "position", "code")
-    joined = hot_rows.unionByName(cold_rows)
-    grouped = joined.groupBy("id").agg(
-        F.first("click").alias("click"), F.first("nums").alias("nums"),
-        F.map_from_entries(F.collect_list(F.struct("position", F.coalesce(F.col("code"), F.lit(int(size))))))
-        .alias("_m"))
-    codes = F.transform(F.sequence(F.lit(FIRST_POSITION), F.lit(FIRST_POSITION + len(CATEGORICAL) - 1)),
-                        lambda p: F.element_at(F.col("_m"), p).cast("double"))
-    return grouped.select("id", "click", codes.alias("codes"), "nums")
+    values = df.select("id", "click", nums, *[F.col(c).cast("string").alias(f"_s{i}") for i, c in enumerate(CATEGORICAL)])
+    entries = [dictionary.where(F.col("position") == FIRST_POSITION + i)
+               .select(F.col("position").alias(f"_p{i}"), F.col("value").alias(f"_v{i}"), F.col("code").cast("double").alias(f"_c{i}"))
+               for i in range(len(CATEGORICAL))]
+    out = values
+    for i in small:
+        out = out.join(F.broadcast(entries[i]), F.col(f"_s{i}").eqNullSafe(F.col(f"_v{i}")), "left").drop(f"_s{i}", f"_p{i}", f"_v{i}")
+    hot_rows = max(1, int(df.count() * HOT_SHARE)) if large else 0
+    for i in large:
+        out = _look_up_shuffled(out, i, entries[i], values.groupBy(f"_s{i}").count().where(F.col("count") > hot_rows))
+    codes = F.array(*[F.coalesce(F.col(f"_c{i}"), F.lit(reserved)) for i in range(len(CATEGORICAL))])
+    return out.select("id", "click", codes.alias("codes"), "nums")
+
+
+def _look_up_shuffled(df: DataFrame, i: int, entries: DataFrame, hot: DataFrame) -> DataFrame:
+    """Replace field ``i`` (``_s<i>``) by its code (``_c<i>``) with a shuffle join; ``hot`` holds its frequent values.
+
+    Frequent values are looked up in a broadcast first. Their rows then join under negative positions, which no entry
+    has, so that they spread over all partitions.
+    """
+    value, position, entry, code = f"_s{i}", f"_p{i}", f"_v{i}", f"_c{i}"
+    frequent = entries.join(F.broadcast(hot), F.col(entry).eqNullSafe(F.col(value))).select(
+        F.col(entry).alias("_hot"), F.col(code).alias("_hot_code"))
+    tagged = df.join(F.broadcast(frequent), F.col(value).eqNullSafe(F.col("_hot")), "left").withColumn(
+        "_place", F.when(F.col("_hot_code").isNull(), F.lit(FIRST_POSITION + i)).otherwise(-1 - F.pmod(F.hash("id"), F.lit(SPREAD))))
+    joined = tagged.join(entries, (F.col("_place") == F.col(position)) & F.col(value).eqNullSafe(F.col(entry)), "left")
+    return joined.withColumn(code, F.coalesce("_hot_code", code)).drop(value, position, entry, "_hot", "_hot_code", "_place")
 
 
 def feature_vectors(encoded: DataFrame) -> DataFrame:
@@ -211,7 +211,8 @@ def click_model_rescore_query(spark: SparkSession, folder: str) -> DataFrame:
     save_click_model(model, dictionary, out)
     fresh = spark.newSession()
     loaded, loaded_dictionary = load_click_model(fresh, out)
-    again = distinct_impressions(read_table(fresh, folder, "ad_impressions"))
+    # The look-up of codes reads its rows several times; copies are dropped once.
+    again = distinct_impressions(read_table(fresh, folder, "ad_impressions")).checkpoint(eager=True)
     score(loaded, again, loaded_dictionary).select("id", "prediction", "probability") \
         .write.parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")

@@ -100,6 +100,21 @@ def test_click_training_reads_finished_features(spark, small, monkeypatch):
     assert "Join" not in plan and "Aggregate" not in plan and seen[0].count() > 0
 
 
+def test_codes_are_looked_up_without_a_row_for_each_field(spark):
+    """Whether fields are broadcast or shuffled, frequent, missing or unknown, codes equal a plain look-up, and impressions stay whole."""
+    draw = random.Random(6)
+    rows = [(f"i{n}", n % 2, *[draw.choice(["a", "b", f"{c}{n % 50}"]) for c in clicks.CATEGORICAL[:-3]], f"ip{n}", draw.choice([None, "m", f"m{n}"]), "1",
+             *[n - 9] * len(clicks.NUMERIC)) for n in range(300)]
+    imps = spark.createDataFrame(rows, ", ".join(["id string", "click int", *[f"{c} string" for c in clicks.CATEGORICAL], *[f"{c} int" for c in clicks.NUMERIC]]))
+    dictionary = clicks.category_dictionary(imps.where("substring(id, 2) < 200")).checkpoint()
+    codes = {(r["position"], r["value"]): r["code"] for r in dictionary.collect()}
+    expected = {r[0]: ([codes.get((clicks.FIRST_POSITION + i, v), len(codes)) for i, v in enumerate(r[2:12])], [max(r[12], 0)] * len(clicks.NUMERIC)) for r in rows}
+    for bound in (len(codes), len(codes) - 1, 100, 0):
+        found = clicks.encode(imps, dictionary, max_broadcast_rows=bound)
+        assert {r["id"]: (r["codes"], r["nums"]) for r in found.collect()} == expected
+        assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_lines_read_for_visits_are_not_kept_whole(spark, tmp_path):
     from pyspark.sql import functions as F
 
