item_recommend: score each block of candidates in a task of its own

Symptom: the sort before scoring spilled to disk, since a task held several blocks of similarities, of up to 256 MB each.
Evidence: 93,580 ratings (0.8 MB), 3 executors of 2 cores: 211 MB spilled, 1773 MB shuffled, 1.99 GB of disk, 2426 MB at most in an executor.
Fix: deal out blocks one to a partition, so partitions grow with the items; keep item and candidate in lists that compress well; pass on sums of whole tiles without a second shuffle; bring a user's best together before sorting them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2653 -> 2438 s, shuffle 8.66 -> 5.71 GB, spill 0.20 -> 0.00 GB, read 0.38 -> 0.30 GB, longest task 75 -> 45 s, peak JVM execution memory of a task 1292 -> 403 MB; at 6 GB of input CPU 11308 -> 11355 s, shuffle 31.89 -> 27.20 GB, spill 4.40 -> 0.00 GB, read 2.30 -> 1.79 GB, longest task 309 -> 131 s, peak JVM execution memory of a task 2147 -> 705 MB; with hot keys, at 1 GB of input CPU 2235 -> 2020 s, shuffle 7.89 -> 5.02 GB, spill 0.14 -> 0.00 GB, read 0.37 -> 0.29 GB, longest task 60 -> 37 s, peak JVM execution memory of a task 1124 -> 538 MB.

@@ -26,7 +26,7 @@ from lodestar.session import ensure_checkpoint_dir
 ITEMS_PER_BLOCK = 1024
 USERS_PER_SLICE = 1_000_000
 #: Products that are added up at a time, and sums in a row between tasks.
-PRODUCTS_AT_ONCE = 4_000_000
+PRODUCTS_AT_ONCE = 500_000
 SUMS_PER_ROW = 1024
 #: Similarities that a task holds while it scores candidates, and steps of a score that still count as different.
 CELLS_PER_BLOCK = 16_000_000
@@ -161,7 +161,10 @@ def _item_products(coded: DataFrame, block: int) -> DataFrame:
 
     users = F.pmod(F.xxhash64("user_id"), F.lit(slices))
     parts = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partial = tiled.repartition(parts, "i", "j", users).sortWithinPartitions("i", "j", "user_id", "code").mapInArrow(multiply, kind)
+    dealt = tiled.repartition(parts, "i", "j", users).sortWithinPartitions("i", "j", "user_id", "code")
+    if slices == 1:  # the sums of a tile are whole already
+        return dealt.mapInArrow(lambda batches: add(multiply(batches)), "code_a long, code_b long, dot long")
+    partial = dealt.mapInArrow(multiply, kind)
     return partial.repartition(parts, "i", "j").sortWithinPartitions("i", "j").mapInArrow(add, "code_a long, code_b long, dot long")
 
 
@@ -186,25 +189,24 @@ def item_similarity(ratings: DataFrame, chunk: int = ITEMS_PER_BLOCK, wanted: Da
 
 
 def _by_candidate(similarity: DataFrame, width: int, slices: int, kind: str) -> DataFrame:
-    """Similarities of numbered items as rows of ``block, slice, user_id, places, numbers``, one copy for each slice of users.
+    """Similarities of numbered items as rows of ``block, slice, user_id, items, numbers, candidates``, one copy for each slice of users.
 
-    A block holds ``width`` candidates. A place is an item's number times ``width`` plus the candidate's place in its block.
+    A block holds ``width`` candidates, which are given by their place in it.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _larger(batches, SUMS_PER_ROW * 1024):
             a, b, near = (np.asarray(c) for c in batch.columns)
-            item, candidate, near = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([near, near])
-            block = candidate // width
-            order = np.argsort(block, kind="stable")
-            block, places, near = block[order], (item * width + candidate % width)[order], near[order]
-            bounds = _runs(block)
-            cuts = np.concatenate([np.arange(begin, end, SUMS_PER_ROW) for begin, end in zip(bounds, bounds[1:])])
-            offsets = pa.array(np.append(cuts, len(block)), pa.int32())
-            for part in range(slices):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(block[cuts], pa.int32()), pa.array(np.full(len(cuts), part), pa.int32()), pa.nulls(len(cuts), pa.int64()),
-                     pa.ListArray.from_arrays(offsets, pa.array(places, pa.int64())), pa.ListArray.from_arrays(offsets, pa.array(near))],
-                    names=["block", "slice", "user_id", "places", "numbers"])
+            for item, candidate in ((a, b), (b, a)):
+                order = np.argsort(candidate // width, kind="stable")
+                block = candidate[order] // width
+                bounds = _runs(block)
+                cuts = np.concatenate([np.arange(begin, end, SUMS_PER_ROW) for begin, end in zip(bounds, bounds[1:])])
+                lists = [pa.ListArray.from_arrays(pa.array(np.append(cuts, len(block)), pa.int32()), pa.array(values)) for values in
+                         (item[order].astype(np.int32), near[order], (candidate[order] % width).astype(np.int32))]
+                for part in range(slices):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(block[cuts], pa.int32()), pa.array(np.full(len(cuts), part), pa.int32()), pa.nulls(len(cuts), pa.int64()), *lists],
+                        names=["block", "slice", "user_id", "items", "numbers", "candidates"])
 
     return similarity.mapInArrow(pack, kind)
 
@@ -252,20 +254,22 @@ def recommend(ratings: DataFrame, similarity: DataFrame, k: int = 10, cells: int
     width = max(1, min(n_items, cells // max(1, n_items)))
     slices = ratings.agg(F.approx_count_distinct("user_id")).first()[0] // USERS_PER_SLICE + 1
     a, b = (maybe_broadcast(items.select(F.col("code").alias(f"code_{x}"), F.col("item_id").alias(f"item_{x}")), n_items) for x in "ab")
-    kind = "block int, slice int, user_id long, places array<long>, numbers array<double>"
+    kind = "block int, slice int, user_id long, items array<int>, numbers array<double>, candidates array<int>"
     near = _by_candidate(similarity.join(a, "item_a").join(b, "item_b").select("code_a", "code_b", "similarity"), width, slices, kind)
     rated = ratings.join(maybe_broadcast(items, n_items), "item_id").groupBy("user_id").agg(
-        F.collect_list(F.struct("code", F.col("rating").cast("double").alias("rating"))).alias("rated"))
-    users = rated.select(F.explode(F.sequence(F.lit(0), F.lit(max(0, n_items - 1) // width))).alias("block"),
-                         F.pmod(F.xxhash64("user_id"), F.lit(slices)).cast("int").alias("slice"), "user_id",
-                         F.col("rated.code").alias("places"), F.col("rated.rating").alias("numbers"))
+        F.collect_list(F.struct(F.col("code").cast("int").alias("code"), F.col("rating").cast("double").alias("rating"))).alias("rated"))
+    blocks = max(0, n_items - 1) // width + 1
+    users = rated.where("user_id is not null").select(
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.pmod(F.xxhash64("user_id"), F.lit(slices)).cast("int").alias("slice"),
+        "user_id", F.col("rated.code").alias("items"), F.col("rated.rating").alias("numbers"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, place = np.zeros((n_items, width)), None
         for batch in batches:
             block, part = (np.asarray(c) for c in batch.columns[:2])
-            is_user, bounds = np.asarray(batch.column(2).is_valid()), np.asarray(batch.column(3).offsets)
-            places, numbers = (np.asarray(c.values) for c in batch.columns[3:])
+            is_user = np.asarray(batch.column(2).is_valid())
+            bounds, starts = (np.asarray(batch.column(c).offsets) for c in (3, 5))
+            items, numbers, candidates = (np.asarray(c.values) for c in batch.columns[3:])
             who, best = [], []
             for row in range(batch.num_rows):
                 if place != (block[row], part[row]):
@@ -273,21 +277,22 @@ def recommend(ratings: DataFrame, similarity: DataFrame, k: int = 10, cells: int
                     table[:] = 0
                 here = slice(bounds[row], bounds[row + 1])
                 if is_user[row]:
-                    best.append(_best_in_block(table, places[here], numbers[here], int(block[row]) * width, k))
+                    best.append(_best_in_block(table, items[here], numbers[here], int(block[row]) * width, k))
                     who.append(np.full(len(best[-1][0]), row))
                 else:
-                    table.reshape(-1)[places[here]] = numbers[here]
+                    table[items[here], candidates[starts[row] : starts[row + 1]]] = numbers[here]
             if who:
                 found, scores = (np.concatenate(c) for c in zip(*best))
                 yield pa.RecordBatch.from_arrays([batch.column(2).take(pa.array(np.concatenate(who))), pa.array(found), pa.array(scores)],
                                                  names=["user_id", "code", "score"])
 
-    # The similarities of a block, which have no user, come before its users.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    scored = near.unionByName(users).repartition(parts, "block", "slice").sortWithinPartitions(
+    # A task sorts one block for one slice of users. The block's similarities, which have no user, come first.
+    scored = near.unionByName(users, allowMissingColumns=True).repartitionById(
+        blocks * slices, F.col("block") * slices + F.col("slice")).sortWithinPartitions(
         "block", "slice", F.asc_nulls_first("user_id")).mapInArrow(score, "user_id long, code long, score double")
-    # Scores equal up to summation noise are ties, broken by item id.
-    top = top_k_per_group(scored, ["user_id"], [F.desc(F.rint(F.col("score") * SCORE_STEPS)), F.asc("code")], k, "rank")
+    # Scores equal up to summation noise are ties, broken by item id. A block gives no more than k for a user,
+    # so there is nothing to drop, and nothing to sort, before a user's rows are together.
+    top = top_k_per_group(scored.repartition("user_id"), ["user_id"], [F.desc(F.rint(F.col("score") * SCORE_STEPS)), F.asc("code")], k, "rank")
     return top.join(maybe_broadcast(items, n_items), "code").select("user_id", F.col("rank").cast("int"), "item_id", "score")
 
 

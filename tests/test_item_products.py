@@ -1,6 +1,7 @@
 """Item similarity by blocks of items and slices of users, against every pair computed by itself."""
 
 import math
+import re
 from itertools import combinations
 
 import pytest
@@ -57,6 +58,27 @@ def test_recommendations_equal_plain_scores(spark, monkeypatch, cells, users_per
     assert {(r["user_id"], r["rank"]): (r["item_id"], r["score"]) for r in found.collect()} == expected
 
 
+def test_each_block_of_candidates_is_sorted_by_a_task_of_its_own(spark):
+    """And sums of whole tiles go on to the scores without a shuffle of their own."""
+    rows = [(u, i, (u * i) % 5 + 1) for u in range(12) for i in range(20) if (u * i + u) % 5 == 1 or u == i]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating long")
+    similarity = item_similarity(ratings)
+    plan = recommend.recommend(ratings, similarity, 3, cells=60)._jdf.queryExecution().executedPlan().toString()
+    items = len({i for _, i, _ in rows})
+    blocks = -(-items // (60 // items))
+    assert re.search(rf"shufflepartitionidpassthrough\(.*\), {blocks}\)", plan)
+    assert similarity._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
+def test_ratings_without_a_user_get_no_recommendations(spark):
+    """And leave those of the others as they are; a user may also have rated all there is, or a single item."""
+    rows = [(u, i, (u * i) % 5 + 1) for u in range(6) for i in range(9) if (u + i) % 3 or u == 2] + [(7, 4, 5)]
+    named, all_rows = (spark.createDataFrame(r, "user_id long, item_id long, rating long") for r in (rows, rows + [(None, 0, 5), (None, 3, 4)]))
+    similarity = item_similarity(named)
+    expected, found = (sorted(map(tuple, recommend.recommend(r, similarity, 3).collect())) for r in (named, all_rows))
+    assert found == expected and {u for u, *_ in found} == {0, 1, 3, 4, 5, 7}
+
+
 def test_products_are_added_up_without_sorting_them():
     import time
 
