recommender_holdout: compute only the similarities that a prediction uses

Symptom: similarities of nearly all pairs of items were shuffled to be joined with the few that predictions need.
Evidence: 3 executors of 2 cores: 93,580 ratings (0.8 MB) 334 MB shuffled, 0.34 GB of disk; 935,942 ratings 1880 MB shuffled until the run was stopped at 2.3 GB of disk.
Fix: send the needed pairs, at most one for each known rating, to the tiles where products are added up, and add and return only those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1417 -> 1064 s, shuffle 5.34 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 371 -> 203 MB; at 6 GB of input CPU 5350 -> 5280 s, shuffle 12.26 -> 7.46 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 67 -> 76 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 1178 -> 910 s, shuffle 5.03 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 371 -> 136 MB.

@@ -46,12 +46,16 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
 
 
 class _Tile:
-    """Sums of products for all pairs of two blocks of items, and which pairs had any."""
+    """Sums of products for all pairs of two blocks of items, or only for those asked for, and which pairs had any."""
 
-    def __init__(self, block: int):
+    def __init__(self, block: int, only_asked: bool = False):
         self.sums, self.met = np.zeros(block * block, dtype=np.int64), np.zeros(block * block, dtype=bool)
+        self.asked = np.zeros(block * block, dtype=bool) if only_asked else None
 
     def add(self, cells: np.ndarray, products: np.ndarray) -> None:
+        if self.asked is not None:
+            keep = self.asked[cells]
+            cells, products = cells[keep], products[keep]
         np.add.at(self.sums, cells, products)
         self.met[cells] = True
 
@@ -60,6 +64,8 @@ class _Tile:
         cells = np.flatnonzero(self.met)
         sums = self.sums[cells]
         self.sums[cells], self.met[cells] = 0, False
+        if self.asked is not None:
+            self.asked[:] = False
         return cells, sums
 
 
@@ -93,17 +99,27 @@ def _add_products(tile: _Tile, block: int, user: np.ndarray, code: np.ndarray, r
         begin = end
 
 
-def _item_products(coded: DataFrame, block: int) -> DataFrame:
-    """``code_a, code_b, dot`` for items with a common user, of which one at least is ``wanted``."""
+def _item_products(coded: DataFrame, block: int, pairs: DataFrame | None = None) -> DataFrame:
+    """``code_a, code_b, dot`` for items with a common user, of which one at least is ``wanted``; if given, only for ``pairs``."""
     blocks = coded.groupBy("user_id").agg(F.collect_set("block").alias("blocks"), F.bool_or("wanted").alias("any"))
     slices = coded.agg(F.approx_count_distinct("user_id")).first()[0] // USERS_PER_SLICE + 1
     tiled = coded.join(blocks.where("any"), "user_id").select(
         "user_id", "code", "rating", "wanted", "block", F.explode("blocks").alias("other")).select(
         F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "user_id", "code", "rating", "wanted")
+    users = F.pmod(F.xxhash64("user_id"), F.lit(slices))
+    if pairs is not None:
+        # A pair goes to its tile in every slice, ahead of the ratings. Its row has no ``wanted``, its cell as code and its slice as rating.
+        cell = F.col("code_a") % block * block + F.col("code_b") % block
+        tiled = tiled.unionByName(pairs.select(
+            F.floor(F.col("code_a") / block).cast("int").alias("i"), F.floor(F.col("code_b") / block).cast("int").alias("j"),
+            cell.alias("user_id"), cell.alias("code"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(slices - 1).cast("bigint"))).alias("rating"),
+            F.lit(None).cast("boolean").alias("wanted")))
+        users = F.when(F.col("wanted").isNull(), F.col("rating")).otherwise(users)
+    only_asked = pairs is not None
     kind = "i int, j int, cells binary, sums binary"
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, place, rest = _Tile(block), None, None
+        tile, place, rest = _Tile(block, only_asked), None, None
 
         def finished() -> Iterator[pa.RecordBatch]:
             cells, sums = tile.take()
@@ -118,9 +134,10 @@ def _item_products(coded: DataFrame, block: int) -> DataFrame:
             nonlocal rest
             for batch in batches:
                 if batch.num_rows:
-                    columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+                    wanted = batch.column(5)
+                    columns = [c.to_numpy(zero_copy_only=False) for c in (wanted.is_null(), *batch.columns[:5], wanted.fill_null(False))]
                     rest = columns if rest is None else [np.concatenate(x) for x in zip(rest, columns)]
-                    cut = _runs(*rest[:3])[-2]
+                    cut = _runs(*rest[:4])[-2]
                     if cut:
                         yield [c[:cut] for c in rest]
                         rest = [c[cut:] for c in rest]
@@ -128,13 +145,16 @@ def _item_products(coded: DataFrame, block: int) -> DataFrame:
                 yield rest
 
         for rows in whole_users():
-            bounds = _runs(rows[0], rows[1])
+            bounds = _runs(*rows[:3])
             for begin, end in zip(bounds, bounds[1:]):
-                here = int(rows[0][begin]), int(rows[1][begin])
+                here = int(rows[1][begin]), int(rows[2][begin])
                 if here != place:
                     yield from finished()
                     place = here
-                _add_products(tile, block, *(c[begin:end] for c in rows[2:]))
+                if rows[0][begin]:
+                    tile.asked[rows[4][begin:end]] = True
+                else:
+                    _add_products(tile, block, *(c[begin:end] for c in rows[3:]))
         yield from finished()
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,20 +179,21 @@ def _item_products(coded: DataFrame, block: int) -> DataFrame:
                 tile.met[cells] = True
         yield from finished()
 
-    users = F.pmod(F.xxhash64("user_id"), F.lit(slices))
     parts = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = tiled.repartition(parts, "i", "j", users).sortWithinPartitions("i", "j", "user_id", "code")
+    dealt = tiled.repartition(parts, "i", "j", users).sortWithinPartitions("i", "j", F.col("wanted").isNotNull(), "user_id", "code")
     if slices == 1:  # the sums of a tile are whole already
         return dealt.mapInArrow(lambda batches: add(multiply(batches)), "code_a long, code_b long, dot long")
     partial = dealt.mapInArrow(multiply, kind)
     return partial.repartition(parts, "i", "j").sortWithinPartitions("i", "j").mapInArrow(add, "code_a long, code_b long, dot long")
 
 
-def item_similarity(ratings: DataFrame, chunk: int = ITEMS_PER_BLOCK, wanted: DataFrame | None = None) -> DataFrame:
+def item_similarity(ratings: DataFrame, chunk: int = ITEMS_PER_BLOCK, wanted: DataFrame | None = None,
+                    pairs: DataFrame | None = None) -> DataFrame:
     """``(item_a, item_b, similarity)`` for every pair item_a < item_b with a common user.
 
     ``ratings`` holds one whole number for a user and item. Given a table ``wanted`` of distinct ``item_id``,
-    only pairs with one of these items are returned. Blocks hold ``chunk`` items.
+    only pairs with one of these items are returned, and given ``pairs`` of ``item_a < item_b``, which may repeat, only these.
+    Blocks hold ``chunk`` items.
     """
     norms = ratings.groupBy("item_id").agg(F.sum(F.col("rating") * F.col("rating")).alias("norm2"))
     norms = norms.withColumn("wanted", F.lit(True)) if wanted is None else norms.join(
@@ -184,7 +205,8 @@ def item_similarity(ratings: DataFrame, chunk: int = ITEMS_PER_BLOCK, wanted: Da
     a, b = (maybe_broadcast(items.select(F.col("code").alias(f"code_{x}"), F.col("item_id").alias(f"item_{x}"),
                                          F.col("norm2").alias(f"norm_{x}")), n_items) for x in "ab")
     d2 = F.greatest(F.col("norm_a") + F.col("norm_b") - 2 * F.col("dot"), F.lit(0))
-    return _item_products(coded, chunk).join(a, "code_a").join(b, "code_b").select(
+    asked = None if pairs is None else pairs.join(a, "item_a").join(b, "item_b").select("code_a", "code_b")
+    return _item_products(coded, chunk, asked).join(a, "code_a").join(b, "code_b").select(
         "item_a", "item_b", (F.lit(1.0) / (F.lit(1.0) + F.sqrt(d2.cast("double")))).alias("similarity"))
 
 
@@ -310,7 +332,8 @@ def predict_last_ratings(dated: DataFrame) -> DataFrame:
     known = marked.where(F.col("held").isNull() | (F.col("item_id") != F.col("held")))
     wanted = known.where("held is not null").select("user_id", F.least("item_id", "held").alias("item_a"),
                                                     F.greatest("item_id", "held").alias("item_b"), F.col("rating").alias("r"))
-    similar = item_similarity(known.select("user_id", "item_id", "rating"), wanted=held.select("item_id").distinct())
+    similar = item_similarity(known.select("user_id", "item_id", "rating"), wanted=held.select("item_id").distinct(),
+                              pairs=wanted.select("item_a", "item_b"))
     near = wanted.join(similar, ["item_a", "item_b"])
     predicted = near.groupBy("user_id").agg((F.sum(F.col("similarity") * F.col("r")) / F.sum("similarity")).alias("prediction"))
     return held.join(predicted, "user_id", "left").select("user_id", "item_id", F.col("rating").cast("int"), "prediction")

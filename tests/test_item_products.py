@@ -34,6 +34,19 @@ def test_similarity_equals_plain_vectors(spark, monkeypatch, chunk, users_per_sl
     assert found == pytest.approx({pair: s for pair, s in expected.items() if some & set(pair)})
 
 
+@pytest.mark.parametrize("chunk, users_per_slice", [(1024, 1_000_000), (7, 3)])
+def test_only_the_pairs_asked_for_are_returned(spark, monkeypatch, chunk, users_per_slice):
+    """Pairs may repeat, have no common user, or name an item that nobody rated; user ids may be 0 or need all 64 bits."""
+    monkeypatch.setattr(recommend, "USERS_PER_SLICE", users_per_slice)
+    name = lambda u: u and (1 << 62) + u
+    rows = [(name(u), i, (u * 7 + i * i) % 6) for u in range(9) for i in range(20) if (u * i + u) % 5 == 1 or i == u]
+    asked = [(i, j) for i in range(20) for j in range(i + 1, 22) if (i + j) % 3 == 0]
+    ratings, pairs = spark.createDataFrame(rows, "user_id long, item_id long, rating long"), spark.createDataFrame(asked * 2, "item_a long, item_b long")
+    found = [((r["item_a"], r["item_b"]), r["similarity"]) for r in item_similarity(ratings, chunk, pairs=pairs).collect()]
+    expected = {pair: s for pair, s in plain_similarity(rows).items() if pair in asked}
+    assert dict(found) == pytest.approx(expected) and len(found) == len(expected) > 0
+
+
 def test_no_ratings_give_no_pairs(spark):
     assert item_similarity(spark.createDataFrame([], "user_id long, item_id long, rating long")).count() == 0
 
